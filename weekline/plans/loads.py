@@ -131,8 +131,9 @@ def parse_feed_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid raw feed lines with the first reason each fails, written to a quarantine table."""
     path = new_run_dir(spark, "quarantine_feed_lines") + "/quarantine"
-    write_table(raw_feed.quarantine_feed_lines(read_table(spark, tables_dir, "feed_raw")), path=path)
-    return spark.read.parquet(path)
+    rejected = raw_feed.quarantine_feed_lines(read_table(spark, tables_dir, "feed_raw"))
+    write_table(rejected, path=path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def raw_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def upsert_partitioned(
         else:
             merged = changes
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    # An empty batch stages no data files, so the schema is given, not inferred.
+    staged = spark.read.schema(changes.schema).parquet(stage_dir)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
