@@ -100,16 +100,29 @@ def check_not_null(df: DataFrame, required: list[str]) -> DataFrame:
 
 
 def assert_valid(df: DataFrame, keys: list[str], required: list[str] | None = None) -> None:
-    """Raise :class:`DataQualityError` if the key repeats or a key or required column is null."""
-    required = list(dict.fromkeys(list(keys) + list(required or [])))
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-    bad_nulls = {c: nulls[c] for c in required if nulls[c]}
-    if bad_nulls:
-        raise DataQualityError(f"nulls in required columns: {bad_nulls}")
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()
-    if repeated:
-        sample = [tuple(r[k] for k in keys) for r in repeated]
-        raise DataQualityError(f"key {keys} repeats, for example {sample}")
+    """Raise :class:`DataQualityError` if a key part is null, the key repeats, or a
+    required column is null.
+
+    Null key parts and repeats come out of one grouped aggregation (a null key part
+    forms its own group), so the common case costs a single pass.
+    """
+    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    bad = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where((F.col("__n") > 1) | key_null)
+        .limit(5)
+        .collect()
+    )
+    if bad:
+        sample = [tuple(r[k] for k in keys) + (r["__n"],) for r in bad]
+        raise DataQualityError(f"key {keys} has null parts or repeats, for example {sample}")
+    others = [c for c in dict.fromkeys(required or []) if c not in keys]
+    if others:
+        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in others]).first()
+        bad_nulls = {c: nulls[c] for c in others if nulls[c]}
+        if bad_nulls:
+            raise DataQualityError(f"nulls in required columns: {bad_nulls}")
 
 
 def find_duplicates(df: DataFrame, count_name: str = "n_rows") -> DataFrame:
