@@ -60,3 +60,8 @@ def label_of_index(index: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
+
+
+def previous_day(date_text: Column | str) -> Column:
+    """The day before a date given as text or as a date."""
+    return F.date_sub(F.to_date(_c(date_text)), 1)

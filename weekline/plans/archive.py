@@ -178,6 +178,25 @@ def store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, rows that repeat their key's previous snapshot unchanged, and the share.
+
+    Snapshots of a key are ordered by landed_at, feed_file, then the figures; a
+    re-send has the same weekly count, cumulative count and rate (nulls equal) as
+    the snapshot before it. A high share means the feed mostly re-sends old weeks.
+    """
+    f = feed(spark, tables_dir).select(*FEED_KEY, *FIGURES, "landed_at", "feed_file")
+    w = _snapshot_window()
+    prev = f.select(
+        "feed_file", *FIGURES, F.row_number().over(w).alias("__n"), *[F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES]
+    )
+    resend = (F.col("__n") > 1) & ~differs_null_safe(FIGURES, "", "__p_")
+    per_file = prev.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(resend).cast("bigint").alias("n_resends")
+    )
+    return per_file.withColumn("resend_share", F.col("n_resends") / F.col("n_rows"))
+
+
 # ---- approximate and sampled views of the archive ----------------------------
 
 def approx_distinct_reporters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -319,3 +338,20 @@ WHERE lt.country IS NULL OR s.country IS NULL
    OR s.weekly_count IS DISTINCT FROM lt.s.w OR s.cumulative_count IS DISTINCT FROM lt.s.c
    OR s.rate_14_day IS DISTINCT FROM lt.s.r
 """
+
+RESEND_SHARE_SQL = f"""
+WITH f AS ({FEED_SQL}),
+o AS (SELECT feed_file, weekly_count, cumulative_count, rate_14_day, row_number() OVER w AS n,
+             lag(weekly_count) OVER w AS pw, lag(cumulative_count) OVER w AS pc, lag(rate_14_day) OVER w AS pr
+      FROM f WINDOW w AS (PARTITION BY country, year_week, indicator
+                          ORDER BY landed_at, feed_file, weekly_count NULLS FIRST,
+                                   cumulative_count NULLS FIRST, rate_14_day NULLS FIRST))
+SELECT feed_file, count(*) AS n_rows,
+       count(*) FILTER (WHERE n > 1 AND weekly_count IS NOT DISTINCT FROM pw
+                        AND cumulative_count IS NOT DISTINCT FROM pc AND rate_14_day IS NOT DISTINCT FROM pr)
+         AS n_resends,
+       CAST(count(*) FILTER (WHERE n > 1 AND weekly_count IS NOT DISTINCT FROM pw
+                             AND cumulative_count IS NOT DISTINCT FROM pc AND rate_14_day IS NOT DISTINCT FROM pr)
+            AS DOUBLE) / count(*) AS resend_share
+FROM o GROUP BY feed_file
+"""

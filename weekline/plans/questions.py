@@ -79,10 +79,17 @@ def country_cases_latest_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return create_view(view, "country_cases_latest_load")
 
 
-def top_rate_at_week(spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK, k: int = 1) -> DataFrame:
-    """Question 1: the country with the highest rate in ``week`` (nulls last)."""
+def top_rate_at_week(
+    spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK, k: int = 1, nulls_first: bool = False
+) -> DataFrame:
+    """Question 1: the country with the highest rate in ``week``.
+
+    Nulls sort last; ``nulls_first=True`` reproduces the original query, where a
+    null rate ranked first.
+    """
     rates = rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week)
-    best = top_k(rates, [F.col(RATE).desc_nulls_last()], k, ["country"])
+    order = F.col(RATE).desc_nulls_first() if nulls_first else F.col(RATE).desc_nulls_last()
+    best = top_k(rates, [order], k, ["country"])
     return best.select("country", RATE, "year_week")
 
 
@@ -158,6 +165,23 @@ def region_totals_weighted(spark: SparkSession, tables_dir: str, week: str = QUE
     )
 
 
+def region_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sheet region and stored week: total cumulative cases over total population, per million.
+
+    The weighted regional series behind question 4; countries count in a week when
+    they have a non-null cumulative count and a positive sheet population.
+    """
+    dim = countries(spark, tables_dir).select("country", "region", "population")
+    facts = case_facts(spark, tables_dir).where(F.col("cumulative_count").isNotNull())
+    rows = facts.select("country", "year_week", "cumulative_count").join(dim, "country", "inner")
+    agg = rows.where(F.col("population") > 0).groupBy("region", "year_week").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("cumulative_count").alias("cumulative_count"),
+        F.sum("population").alias("population"),
+    )
+    return agg.withColumn("cases_per_million", rate_per("cumulative_count", "population", 1_000_000.0))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 
 _FACTS = "SELECT country, cumulative_count, year_week, indicator FROM weekly_store WHERE indicator = 'cases'"
@@ -233,3 +257,14 @@ RICHEST_THEN_RATE_SQL = _LATEST + """
 SELECT country, cases_per_100k, gdp__per_capita FROM rates WHERE cases_per_100k IS NOT NULL
 ORDER BY gdp__per_capita DESC NULLS LAST, cases_per_100k DESC NULLS LAST, country LIMIT 20
 """
+
+REGION_WEEKLY_RATES_SQL = f"""
+WITH c AS ({COUNTRIES_SQL}),
+j AS (SELECT c.region, f.year_week, f.cumulative_count, c.population
+      FROM c JOIN ({_FACTS}) f ON c.country = f.country
+      WHERE f.cumulative_count IS NOT NULL AND c.population > 0)
+SELECT region, year_week, count(*) AS countries, CAST(sum(cumulative_count) AS BIGINT) AS cumulative_count,
+       CAST(sum(population) AS BIGINT) AS population,
+       {sql_rate('sum(cumulative_count)', 'sum(population)', '1000000')} AS cases_per_million
+FROM j GROUP BY region, year_week
+"""

@@ -8,14 +8,13 @@ whatever the number of countries. Week arithmetic uses the ISO week index of
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekline.functions.numbers import nan_to_null, ratio
 from weekline.functions.weeks import label_of_index, week_index
 from weekline.plans.common import sql_ratio, sql_week_index, stored
+from weekline.sources.tables import scan_load_date
 
 SERIES_KEY = ["country", "indicator"]
 
@@ -202,7 +201,7 @@ def case_fatality_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rows_loaded_on(spark: SparkSession, tables_dir: str, day: str = "2023-11-15") -> DataFrame:
     """Stored rows stamped with load date ``day``; the filter reaches the Parquet scan."""
-    return stored(spark, tables_dir).where(F.col("updated_at") == F.lit(dt.date.fromisoformat(day)))
+    return scan_load_date(stored(spark, tables_dir), day)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------

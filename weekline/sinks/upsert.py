@@ -35,8 +35,15 @@ def upsert_partitioned(
     partition_col: str,
     stage_dir: str,
 ) -> None:
-    """Apply ``changes`` (one row per key, table columns) to the table at ``path``."""
+    """Apply ``changes`` (one row per key, table columns) to the table at ``path``.
+
+    ``stage_dir`` must be unique to this batch. The staging copy is removed after
+    the swap only when this call wrote it; a copy left by an earlier, failed
+    attempt is used and kept.
+    """
+    wrote_stage = False
     if not _stage_complete(spark, stage_dir):
+        wrote_stage = True
         if path_exists(spark, path):
             target = spark.read.parquet(path)
             touched = changes.select(partition_col).distinct()
@@ -53,7 +60,8 @@ def upsert_partitioned(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    delete_own_path(spark, stage_dir)
+    if wrote_stage:
+        delete_own_path(spark, stage_dir)
 
 
 def year_partition(year_week_col: str = "year_week") -> F.Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -15,3 +18,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Column pruning and filters of the calling query reach the Parquet scan.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def scan_load_date(
+    table: DataFrame,
+    day: str | dt.date,
+    columns: list[str] | None = None,
+    stamp_column: str = "updated_at",
+) -> DataFrame:
+    """Chosen columns of the rows a load stamped on ``day``; the filter reaches the scan."""
+    d = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    rows = table.where(F.col(stamp_column) == F.lit(d))
+    return rows.select(*columns) if columns else rows
