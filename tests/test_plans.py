@@ -39,3 +39,25 @@ def test_no_row_at_a_time_python(spark, small_dir):
 def test_snapshot_pick_combines_before_the_shuffle(spark, small_dir):
     plan = _plan(archive.as_of_snapshot(spark, small_dir))
     assert "partial_max" in plan
+
+
+def test_refresh_probe_reads_touched_years_without_shuffling_the_store(spark, small_dir, workdir):
+    from pyspark.sql import functions as F
+
+    from weekline.operators.changes import changed_rows
+    from weekline.plans.loads import PARTITION, write_weekly_table
+    from weekline.sinks.upsert import partitions_of, year_partition
+    from weekline.sources.feed import VALUE_FIELDS
+    from weekline.sources.tables import read_table
+
+    stored = read_table(spark, small_dir, "weekly_store")
+    path = f"{workdir}/weekly"
+    write_weekly_table(stored, path)
+    batch = stored.where(F.col("year_week") == "2021-10").drop("updated_at").withColumn(PARTITION, year_partition())
+    current = partitions_of(spark.read.parquet(path), PARTITION, [2021])
+    diff = changed_rows(batch, current, ["country", "year_week", "indicator", PARTITION], VALUE_FIELDS)
+    diff.count()
+    plan = _plan(diff)
+    store_scan = [line for line in plan.splitlines() if "FileScan" in line and "weekly" in line and "year" in line]
+    assert store_scan and all("PartitionFilters: [" in s and "2021" in s for s in store_scan)
+    assert "BroadcastHashJoin" in plan

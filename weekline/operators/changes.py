@@ -22,6 +22,19 @@ def differs_null_safe(columns: list[str], left_prefix: str = "", right_prefix: s
     return reduce(lambda a, b: a | b, parts, F.lit(False))
 
 
+def matching_rows(batch: DataFrame, stored: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Stored rows whose key occurs in the batch, as ``keys`` plus ``__s_``-prefixed ``columns``.
+
+    An inner join, so Spark may build it on the batch: a daily batch under the
+    broadcast threshold is broadcast and the stored table streams past it without
+    a shuffle. (The batch could not be broadcast as the preserved side of an outer
+    join.) Callers that store the table partitioned filter it to the batch's
+    partitions first.
+    """
+    side = stored.select(*keys, *[F.col(c).alias(f"__s_{c}") for c in columns])
+    return side.join(batch.select(*keys), keys, "inner")
+
+
 def changed_rows(
     batch: DataFrame,
     stored: DataFrame,
@@ -32,12 +45,11 @@ def changed_rows(
     """Batch rows that are new (``insert``) or whose ``compare`` columns differ (``update``).
 
     ``batch`` must hold one row per key. Unchanged rows are dropped. Columns are
-    the batch's plus ``flag``.
+    the batch's plus ``flag``. The stored table is only probed for the batch's
+    keys (:func:`matching_rows`); the outer join is then between two small sides.
     """
-    side = stored.select(
-        *keys, *[F.col(c).alias(f"__s_{c}") for c in compare], F.lit(True).alias("__stored")
-    )
-    joined = batch.join(side, keys, "left")
+    matched = matching_rows(batch, stored, keys, compare).withColumn("__stored", F.lit(True))
+    joined = batch.join(matched, keys, "left")
     change = (
         F.when(F.col("__stored").isNull(), F.lit("insert"))
         .when(differs_null_safe(compare), F.lit("update"))
@@ -56,12 +68,10 @@ def literal_changes(batch: DataFrame, stored: DataFrame, keys: list[str]) -> Dat
     unchanged row holding a null is rewritten. NaN counts as null.
     """
     stored_cols = [c for c in stored.columns if c not in keys]
-    side = stored.select(
-        *keys, *[F.col(c).alias(f"__s_{c}") for c in stored_cols], F.lit(True).alias("__stored")
-    )
-    joined = batch.join(side, keys, "left")
+    matched = matching_rows(batch, stored, keys, stored_cols).withColumn("__stored", F.lit(True))
+    joined = batch.join(matched, keys, "left")
     batch_null = any_null(batch, batch.columns)
-    stored_null = any_null(side, [f"__s_{c}" for c in stored_cols])
+    stored_null = any_null(joined, [f"__s_{c}" for c in stored_cols])
     keep = F.col("__stored").isNull() | batch_null | stored_null
     return joined.where(keep).select(*batch.columns)
 

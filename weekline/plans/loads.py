@@ -25,7 +25,7 @@ from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.common import COUNTRIES_SQL, FEED_KEY, FEED_SQL, INITIAL_RUN_DATE, stored
 from weekline.sinks.jdbc import write_jdbc
 from weekline.sinks.tables import write_partitioned, write_table
-from weekline.sinks.upsert import upsert_partitioned, year_partition
+from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import new_run_dir
 from weekline.sources import feed as raw_feed
 from weekline.sources.feed import FEED_FIELDS, VALUE_FIELDS
@@ -183,13 +183,15 @@ def refresh_weekly(
         winners = batch_winners(raw_feed.valid_lines(checked, strip_country=True))
         winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         assert_valid(winners, FEED_KEY)
-        current = read_weekly_table(spark, table_path)
+        # Only the years the batch touches are read from the stored table.
+        keyed = winners.withColumn(PARTITION, year_partition())
+        years = touched_partitions(keyed, PARTITION)
+        current = partitions_of(spark.read.parquet(table_path), PARTITION, years).select(*WEEKLY_COLUMNS, PARTITION)
         changes = (
-            diff_rows(winners, current, FEED_KEY, VALUE_FIELDS)
+            diff_rows(keyed, current, FEED_KEY + [PARTITION], VALUE_FIELDS)
             .drop("change")
             .withColumn("updated_at", _day(run_date))
-            .select(*WEEKLY_COLUMNS)
-            .withColumn(PARTITION, year_partition())
+            .select(*WEEKLY_COLUMNS, PARTITION)
         )
         upsert_partitioned(spark, changes, table_path, FEED_KEY, PARTITION, f"{work_dir}/stage")
         winners.unpersist()

@@ -16,6 +16,7 @@ doubles rows. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,20 @@ from weekline.operators.changes import merge_upsert
 from weekline.sinks.workspace import delete_own_path, path_exists
 
 
+def touched_partitions(changes: DataFrame, partition_col: str) -> list:
+    """Distinct partition values of a batch; bounded by the table's partition count."""
+    return [r[0] for r in changes.select(partition_col).distinct().collect()]
+
+
+def partitions_of(table: DataFrame, partition_col: str, values: list) -> DataFrame:
+    """Rows of the listed partitions only; the filter prunes folders at planning time."""
+    known = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return table.where(cond)
+
+
 def _stage_complete(spark: SparkSession, stage_dir: str) -> bool:
     return path_exists(spark, f"{stage_dir}/_SUCCESS")
 
@@ -44,14 +59,16 @@ def upsert_partitioned(
     wrote_stage = False
     if not _stage_complete(spark, stage_dir):
         wrote_stage = True
+        # Used twice (touched partitions, then the merge), so computed once.
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         if path_exists(spark, path):
             target = spark.read.parquet(path)
-            touched = changes.select(partition_col).distinct()
-            affected = target.join(touched, partition_col, "left_semi")
+            affected = partitions_of(target, partition_col, touched_partitions(changes, partition_col))
             merged = merge_upsert(affected, changes, keys)
         else:
             merged = changes
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage_dir)
+        changes.unpersist()
     # An empty batch stages no data files, so the schema is given, not inferred.
     staged = spark.read.schema(changes.schema).parquet(stage_dir)
     (

@@ -27,7 +27,7 @@ from weekline.functions.weeks import utc_date
 from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
-from weekline.sinks.upsert import upsert_partitioned, year_partition
+from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import path_exists
 from weekline.sources.feed import FEED_FIELDS, RAW_LINE_SCHEMA
 
@@ -140,11 +140,16 @@ def apply_latest_snapshots(spark: SparkSession, batch: DataFrame, table_path: st
     """
     payload = [c for c in FEED_FIELDS if c not in FEED_KEY] + ["landed_at", "feed_file"]
     latest = latest_per_key(_clean_archive(batch), FEED_KEY, SNAPSHOT_ORDER, payload)
+    latest = latest.withColumn("year", year_partition())
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).select(*FEED_KEY, _order_struct().alias("__cur"))
-        joined = latest.join(current, FEED_KEY, "left")
+        # Probe the current table for the batch's keys only, in the years it touches.
+        keys = FEED_KEY + ["year"]
+        years = touched_partitions(latest, "year")
+        current = partitions_of(spark.read.parquet(table_path), "year", years).select(*keys, _order_struct().alias("__cur"))
+        matched = current.join(latest.select(*keys), keys, "inner")
+        joined = latest.join(matched, keys, "left")
         latest = joined.where(F.col("__cur").isNull() | (_order_struct() > F.col("__cur"))).drop("__cur")
-    changes = latest.select(*FEED_FIELDS, "landed_at", "feed_file").withColumn("year", year_partition())
+    changes = latest.select(*FEED_FIELDS, "landed_at", "feed_file", "year")
     upsert_partitioned(spark, changes, table_path, FEED_KEY, "year", stage_dir)
 
 
