@@ -56,11 +56,11 @@ def rates_at_week(dim: DataFrame, facts: DataFrame, week: str) -> DataFrame:
 def rates_in_latest_week(dim: DataFrame, facts: DataFrame) -> DataFrame:
     """Joined case rows of the greatest week (as text) among facts with a sheet country."""
     cases = facts.where(F.col("indicator") == "cases").select(*FACT_COLUMNS)
-    joined = dim.join(cases, "country", "inner")
-    latest = joined.agg(F.max("year_week")).scalar()
-    return joined.where(F.col("year_week") == latest).withColumn(
-        RATE, rate_per("cumulative_count", "population")
-    )
+    # One row per country before the join: the scalar only needs each country's last week.
+    last_per_country = cases.groupBy("country").agg(F.max("year_week").alias("year_week"))
+    latest = last_per_country.join(dim.select("country"), "country", "left_semi").agg(F.max("year_week")).scalar()
+    joined = dim.join(cases.where(F.col("year_week") == latest), "country", "inner")
+    return joined.withColumn(RATE, rate_per("cumulative_count", "population"))
 
 
 # ---- jobs --------------------------------------------------------------------
