@@ -240,7 +240,7 @@ def feed_sample_audit(
     return read_table(spark, tables_dir, "case_feed").sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _ORDER_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in SNAPSHOT_ORDER)
 _LATEST = f"""

@@ -141,7 +141,7 @@ def vaccination_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _TYPE_CASE = """CASE
   WHEN data_type IN ('TINYINT','SMALLINT','INTEGER','BIGINT','HUGEINT') THEN 'INTEGER'

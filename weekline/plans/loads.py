@@ -158,7 +158,7 @@ def changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def literal_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original load's change rule: new keys, plus stored matches holding any null."""
+    """The null-driven change rule: new keys, plus stored matches holding any null, values never compared."""
     return literal_changes(_winners(spark, tables_dir), stored(spark, tables_dir), FEED_KEY)
 
 
@@ -223,7 +223,7 @@ def export_round_trip(
     return back.select(*df.columns)
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _ORDER_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in SNAPSHOT_ORDER)
 

@@ -33,7 +33,7 @@ def country_cases_view(dim: DataFrame, facts: DataFrame, scope: str = "all") ->
     """Every country with each of its ``cases`` facts and the rate per 100,000.
 
     ``scope="all"`` joins every stored case row; ``scope="latest_load"`` only the
-    rows stamped with the newest load date, as the original view did. A country
+    rows stamped with the newest load date (after a partial refresh, untouched rows drop out). A country
     without facts keeps one row with null measures; facts without a country drop.
     """
     cases = facts.where(F.col("indicator") == "cases")
@@ -84,8 +84,8 @@ def top_rate_at_week(
 ) -> DataFrame:
     """Question 1: the country with the highest rate in ``week``.
 
-    Nulls sort last; ``nulls_first=True`` reproduces the original query, where a
-    null rate ranked first.
+    Nulls sort last; ``nulls_first=True`` ranks a null rate first, as plain
+    descending SQL order does in some databases.
     """
     rates = rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week)
     order = F.col(RATE).desc_nulls_first() if nulls_first else F.col(RATE).desc_nulls_last()
@@ -182,7 +182,7 @@ def region_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("cases_per_million", rate_per("cumulative_count", "population", 1_000_000.0))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _FACTS = "SELECT country, cumulative_count, year_week, indicator FROM weekly_store WHERE indicator = 'cases'"
 

@@ -204,7 +204,7 @@ def rows_loaded_on(spark: SparkSession, tables_dir: str, day: str = "2023-11-15"
     return scan_load_date(stored(spark, tables_dir), day)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------
+# ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _W = sql_week_index("year_week")
 
