@@ -55,13 +55,24 @@ def _snapshot_window(extra: list[str] | None = None) -> Window:
     return Window.partitionBy(*FEED_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
+def _collapse_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per distinct snapshot with its number of copies (``__copies``).
+
+    Copies sit next to each other in snapshot order and never start a version or
+    a revision, so collapsing them first (a partial aggregate, combined on the map
+    side) keeps the answers and keeps a key sent a million times from filling one
+    window task.
+    """
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+
+
 def snapshot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every weekly figure, with when each version became and stopped being current.
 
     Consecutive snapshots with equal figures form one version; a value that comes
     back later starts a new version.
     """
-    f = feed(spark, tables_dir).select(*FEED_KEY, *FIGURES, "landed_at", "feed_file")
+    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, *FIGURES, "landed_at", "feed_file"])
     w = _snapshot_window()
     prev = [F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES]
     marked = f.select("*", F.row_number().over(w).alias("__n"), *prev)
@@ -129,9 +140,11 @@ def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_revisions(spark: SparkSession, tables_dir: str, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Snapshots changing a weekly count more than ``after_days`` days after the week ended.
 
-    A watermarked stream would have dropped exactly these rows.
+    A watermarked stream would have dropped exactly these rows. Copies of a
+    snapshot are collapsed first: only the first copy can differ from its
+    predecessor.
     """
-    f = feed(spark, tables_dir).select(*FEED_KEY, "weekly_count", "landed_at", "feed_file")
+    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, "weekly_count", "landed_at", "feed_file"])
     w = _snapshot_window(["weekly_count"])
     with_prev = f.select(
         "*",
@@ -184,15 +197,21 @@ def resend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     Snapshots of a key are ordered by landed_at, feed_file, then the figures; a
     re-send has the same weekly count, cumulative count and rate (nulls equal) as
     the snapshot before it. A high share means the feed mostly re-sends old weeks.
+    Copies are collapsed first: all but the first copy of a snapshot are re-sends.
     """
-    f = feed(spark, tables_dir).select(*FEED_KEY, *FIGURES, "landed_at", "feed_file")
+    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, *FIGURES, "landed_at", "feed_file"])
     w = _snapshot_window()
     prev = f.select(
-        "feed_file", *FIGURES, F.row_number().over(w).alias("__n"), *[F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES]
+        "feed_file",
+        "__copies",
+        F.row_number().over(w).alias("__n"),
+        *[F.col(c) for c in FIGURES],
+        *[F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES],
     )
-    resend = (F.col("__n") > 1) & ~differs_null_safe(FIGURES, "", "__p_")
+    first_is_resend = (F.col("__n") > 1) & ~differs_null_safe(FIGURES, "", "__p_")
+    resends = F.col("__copies") - 1 + F.when(first_is_resend, 1).otherwise(0)
     per_file = prev.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(resend).cast("bigint").alias("n_resends")
+        F.sum("__copies").cast("bigint").alias("n_rows"), F.sum(resends).cast("bigint").alias("n_resends")
     )
     return per_file.withColumn("resend_share", F.col("n_resends") / F.col("n_rows"))
 
