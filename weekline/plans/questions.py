@@ -128,22 +128,16 @@ def richest_then_rate(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     return picked.select("country", RATE, "gdp__per_capita")
 
 
-def region_totals(spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK) -> DataFrame:
-    """Question 4: per region, the sum of densities and ten times the sum of country rates.
-
-    These are sums of country figures, as the question defines them, not rates of
-    the region; :func:`region_totals_weighted` gives the latter.
-    """
-    rates = rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week)
+def sum_of_country_figures(rates: DataFrame) -> DataFrame:
+    """Per region: sum of country densities and ten times the sum of country rates."""
     return rates.groupBy("region").agg(
         F.sum("pop_density_per_sq_mi").alias("total_pop_density"),
         (F.sum(RATE) * 10).alias("total_cumulative_cases_per_1000000"),
     )
 
 
-def region_totals_weighted(spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK) -> DataFrame:
+def weighted_region_rates(rates: DataFrame) -> DataFrame:
     """Per region: total cases over total population per million, and population over area."""
-    rates = rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week)
     eligible = rates.where(F.col("cumulative_count").isNotNull() & (F.col("population") > 0))
     agg = eligible.groupBy("region").agg(
         F.count(F.lit(1)).alias("countries"),
@@ -165,6 +159,20 @@ def region_totals_weighted(spark: SparkSession, tables_dir: str, week: str = QUE
     )
 
 
+def region_totals(spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK) -> DataFrame:
+    """Question 4: per region, the sum of densities and ten times the sum of country rates.
+
+    These are sums of country figures, as the question defines them, not rates of
+    the region; :func:`region_totals_weighted` gives the latter.
+    """
+    return sum_of_country_figures(rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week))
+
+
+def region_totals_weighted(spark: SparkSession, tables_dir: str, week: str = QUESTION_WEEK) -> DataFrame:
+    """Per region: total cases over total population per million, and population over area."""
+    return weighted_region_rates(rates_at_week(countries(spark, tables_dir), case_facts(spark, tables_dir), week))
+
+
 def region_weekly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sheet region and stored week: total cumulative cases over total population, per million.
 
