@@ -39,8 +39,8 @@ def medium_dir(data_root) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="weekline-tests-")
     session = local_session(cores="4", shuffle_partitions=4, warehouse_dir=os.path.join(scratch, "warehouse"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "work"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

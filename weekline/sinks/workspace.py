@@ -20,9 +20,10 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared work folder of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        # The setting is fixed once the session runs, so the fallback is derived,
+        # not stored; only the RDD checkpoint directory is registered.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _FALLBACK_FOLDER
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
