@@ -79,8 +79,8 @@ def literal_changes(batch: DataFrame, stored: DataFrame, keys: list[str]) -> Dat
 def collapse_batch(batch: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """One row per key: identical rows collapse, conflicting ones go to the greatest ``order``.
 
-    Without ``order`` a conflicting key is an error, raised by :func:`assert_unique`
-    in the caller; this function then only removes exact repeats.
+    Without ``order`` this only removes exact repeats; a key that still repeats is
+    a conflict, which :func:`weekline.operators.quality.assert_valid` reports.
     """
     if order:
         return latest_per_key(batch, keys, order, [c for c in batch.columns if c not in keys]).select(
