@@ -1,4 +1,7 @@
-"""Small invented cases that pin down how the view, regional figures and batches behave."""
+"""Small invented cases that pin down how the view, regional figures and batches behave.
+
+Country names and figures here are made up for the tests.
+"""
 
 from __future__ import annotations
 
