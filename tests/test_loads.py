@@ -61,8 +61,11 @@ def test_build_weekly_picks_latest_snapshot(spark):
 def test_load_countries_fails_on_bad_number(spark, small_dir, workdir):
     sheet = read_table(spark, small_dir, "country_sheet")
     bad = sheet.withColumn("literacy", F.lit("1.234,5"))
-    with pytest.raises(Exception):
+    with pytest.raises(DataQualityError):
         load_countries(spark, bad, f"{workdir}/countries", "2024-01-01")
+    twice = sheet.unionByName(sheet.limit(1).withColumn("region", F.lit("ELSEWHERE")))
+    with pytest.raises(DataQualityError):
+        load_countries(spark, twice, f"{workdir}/countries", "2024-01-01")
     good = load_countries(spark, sheet, f"{workdir}/countries", "2024-01-01")
     assert good.count() == good.select("country").distinct().count()
 
@@ -72,6 +75,9 @@ def test_load_vaccinations_refuses_conflicting_keys(spark, small_dir, workdir):
     conflicting = sheet.unionByName(sheet.limit(1).withColumn("population", F.lit(-1).cast("bigint")))
     with pytest.raises(DataQualityError):
         load_vaccinations(spark, conflicting, f"{workdir}/vacc")
+    bad_date = sheet.limit(3).withColumn("date", F.lit("2021-02-30"))
+    with pytest.raises(DataQualityError):
+        load_vaccinations(spark, bad_date, f"{workdir}/vacc")
 
 
 def _expected_refresh(stored_rows, lines, run_date):

@@ -19,7 +19,7 @@ from weekline.functions.numbers import nan_to_null
 from weekline.functions.text import strip_unicode
 from weekline.operators.changes import changed_rows as diff_rows
 from weekline.operators.changes import literal_changes
-from weekline.operators.quality import assert_valid
+from weekline.operators.quality import DataQualityError, assert_valid
 from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.common import COUNTRIES_SQL, FEED_KEY, FEED_SQL, INITIAL_RUN_DATE, stored
@@ -30,7 +30,13 @@ from weekline.sinks.workspace import new_run_dir
 from weekline.sources import feed as raw_feed
 from weekline.sources.feed import FEED_FIELDS, VALUE_FIELDS
 from weekline.sources.jdbc import scan_jdbc
-from weekline.sources.sheets import VACCINATION_KEY, clean_country_sheet, read_vaccinations
+from weekline.sources.sheets import (
+    VACCINATION_KEY,
+    clean_country_sheet,
+    read_vaccinations,
+    unreadable_dates,
+    unreadable_sheet_cells,
+)
 from weekline.sources.tables import read_table
 
 WEEKLY_COLUMNS = FEED_FIELDS + ["updated_at"]
@@ -87,8 +93,15 @@ def initial_load_weekly(spark: SparkSession, tables_dir: str, run_date: str = IN
 # ---- the countries and vaccinations tables -------------------------------------
 
 def load_countries(spark: SparkSession, sheet: DataFrame, path: str, run_date: str) -> DataFrame:
-    """Clean the country sheet strictly, validate its key and write the countries table."""
-    clean = clean_country_sheet(sheet, lenient=False).withColumn("updated_at", _day(run_date))
+    """Clean the country sheet, validate cells and key, and write the countries table.
+
+    Fails, writing nothing, when a numeric cell does not read as a number, a
+    country is null, or two different rows share a country.
+    """
+    bad_cells = unreadable_sheet_cells(sheet)
+    if bad_cells:
+        raise DataQualityError(f"cells that are not numbers: {bad_cells}")
+    clean = clean_country_sheet(sheet).withColumn("updated_at", _day(run_date))
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assert_valid(clean, ["country"])
@@ -105,8 +118,15 @@ def initial_load_countries(spark: SparkSession, tables_dir: str, run_date: str =
 
 
 def load_vaccinations(spark: SparkSession, sheet: DataFrame, path: str) -> DataFrame:
-    """Load the vaccination sheet as sent: dates parsed, identical rows collapsed, key checked."""
-    rows = read_vaccinations(sheet, strict=True).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    """Load the vaccination sheet as sent: dates parsed, identical rows collapsed, key checked.
+
+    Fails, writing nothing, when a date does not read as ``YYYY-MM-DD`` or the key
+    iso_code, location, date is null or repeats with different values.
+    """
+    bad_dates = unreadable_dates(sheet)
+    if bad_dates:
+        raise DataQualityError(f"{bad_dates} dates are not YYYY-MM-DD")
+    rows = read_vaccinations(sheet).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assert_valid(rows, VACCINATION_KEY)
         write_table(rows, path=path)

@@ -85,6 +85,31 @@ def clean_country_sheet(sheet: DataFrame, lenient: bool = True, collapse: bool =
     return out.distinct() if collapse else out
 
 
+def unreadable_sheet_cells(sheet: DataFrame) -> dict[str, int]:
+    """Per numeric column, the cells holding text that does not read as a number.
+
+    Counted explicitly, so the check holds whether or not casts raise (ANSI mode).
+    """
+    df = normalize_columns(sheet)
+    numeric = [c for c in COUNTRY_COLUMNS if c not in COUNTRY_TEXT_COLUMNS and c in df.columns]
+    counts = df.agg(
+        *[
+            F.count_if(
+                F.col(c).isNotNull()
+                & (parse_whole(c, True) if c in COUNTRY_WHOLE_COLUMNS else parse_decimal_comma(c, True)).isNull()
+            ).alias(c)
+            for c in numeric
+        ]
+    ).first()
+    return {c: counts[c] for c in numeric if counts[c]}
+
+
+def unreadable_dates(sheet: DataFrame) -> int:
+    """Rows whose date text is present but not a ``YYYY-MM-DD`` date."""
+    bad = F.col("date").isNotNull() & F.try_to_date(F.col("date"), "yyyy-MM-dd").isNull()
+    return sheet.agg(F.count_if(bad)).first()[0]
+
+
 def country_keys(sheet: DataFrame) -> DataFrame:
     """Distinct clean country names of the sheet, for semi- and anti-joins."""
     return sheet.select(strip_unicode("country").alias("country")).distinct()
