@@ -46,6 +46,7 @@ JOBS = {
         audits.feed_file_stats,
         audits.sheet_region_summary,
         audits.vaccination_orphans,
+        audits.country_name_crosswalk,
         series.week_over_week,
         series.rolling_4_week_mean,
         series.peak_week,
@@ -81,6 +82,7 @@ JOBS = {
         archive.late_revisions,
         archive.store_drift,
         archive.resend_share,
+        archive.revision_lag_by_week_age,
         archive.approx_distinct_reporters,
         archive.approx_rate_quantiles,
         archive.approx_heavy_reporters,

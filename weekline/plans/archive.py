@@ -163,6 +163,39 @@ def late_revisions(spark: SparkSession, tables_dir: str, after_days: int = LATE_
     )
 
 
+# Week-age buckets for revision lags: upper bound in weeks after the week ended, and label.
+LAG_BUCKETS = [(1, "0-1 weeks"), (4, "2-4 weeks"), (8, "5-8 weeks"), (26, "9-26 weeks"), (52, "27-52 weeks")]
+LAG_OVER = "over 52 weeks"
+
+
+def revision_lag_by_week_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late revisions arrive: per age bucket (whole weeks from the week's end to
+    the landing), snapshots that change a weekly count and the mean absolute change.
+
+    Guides how long a stream must keep accepting revisions before a watermark
+    would lose them.
+    """
+    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, "weekly_count", "landed_at", "feed_file"])
+    w = _snapshot_window(["weekly_count"])
+    rows = f.select(
+        "weekly_count",
+        F.row_number().over(w).alias("__n"),
+        F.lag("weekly_count").over(w).alias("__prev"),
+        F.floor(_days_after_week(F.col("landed_at")) / 7).alias("__weeks"),
+    )
+    revised = rows.where((F.col("__n") > 1) & ~F.col("weekly_count").eqNullSafe(F.col("__prev")))
+    bucket = F.when(F.col("__weeks") < 0, F.lit("before week end"))
+    for upper, label in LAG_BUCKETS:
+        bucket = bucket.when(F.col("__weeks") <= upper, F.lit(label))
+    bucket = bucket.when(F.col("__weeks").isNotNull(), F.lit(LAG_OVER))
+    change = F.abs(F.col("weekly_count") - F.col("__prev"))
+    return revised.groupBy(bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("n_revisions"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max("__weeks").cast("int").alias("max_weeks"),
+    )
+
+
 def store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys missing from the store or the feed, and keys whose stored figures differ from the feed."""
     latest = latest_snapshots(feed(spark, tables_dir)).select(
@@ -374,3 +407,22 @@ SELECT feed_file, count(*) AS n_rows,
             AS DOUBLE) / count(*) AS resend_share
 FROM o GROUP BY feed_file
 """
+
+_BUCKET_SQL = (
+    "CASE WHEN wk < 0 THEN 'before week end' "
+    + " ".join(f"WHEN wk <= {u} THEN '{label}'" for u, label in LAG_BUCKETS)
+    + f" WHEN wk IS NOT NULL THEN '{LAG_OVER}' END"
+)
+
+REVISION_LAG_BY_WEEK_AGE_SQL = f"""
+WITH f AS ({FEED_SQL}),
+c AS (SELECT DISTINCT country, year_week, indicator, weekly_count, landed_at, feed_file FROM f),
+o AS (SELECT weekly_count, row_number() OVER w AS n, lag(weekly_count) OVER w AS prev,
+             floor(date_diff('day', {_SUNDAY}, CAST(timezone('UTC', landed_at) AS DATE)) / 7) AS wk
+      FROM c WINDOW w AS (PARTITION BY country, year_week, indicator
+                          ORDER BY landed_at, feed_file, weekly_count NULLS FIRST)),
+r AS (SELECT *, {_BUCKET_SQL} AS age_bucket FROM o WHERE n > 1 AND weekly_count IS DISTINCT FROM prev)
+SELECT age_bucket, count(*) AS n_revisions, avg(abs(weekly_count - prev)) AS mean_abs_change,
+       CAST(max(wk) AS INTEGER) AS max_weeks
+FROM r GROUP BY age_bucket
+"""

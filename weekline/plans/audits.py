@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekline.functions.text import strip_unicode
+from weekline.functions.text import WHITE_SPACE_CLASS, strip_unicode
 from weekline.operators import quality
 from weekline.plans.common import (
     COUNTRIES_SQL,
@@ -141,6 +141,37 @@ def vaccination_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _loose_name(col: str) -> F.Column:
+    """Name with case folded and runs of inner white space made one space."""
+    return F.lower(F.regexp_replace(strip_unicode(col), WHITE_SPACE_CLASS + "+", " "))
+
+
+def country_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed countries missing from the sheet whose name matches a sheet country or a
+    vaccination location once case and inner spacing are ignored.
+
+    Each side is reduced to distinct names and matched with an equi-join on the
+    loosened name, so no pairs of names are enumerated. Rows: feed_country,
+    sheet_country (null if none), vaccination_location (null if none).
+    """
+    sheet = country_keys(read_table(spark, tables_dir, "country_sheet"))
+    feed_names = feed(spark, tables_dir).select("country").distinct()
+    orphans = feed_names.join(sheet, "country", "left_anti").select(
+        F.col("country").alias("feed_country"), _loose_name("country").alias("__loose")
+    )
+    sheet_loose = sheet.select(F.col("country").alias("sheet_country"), _loose_name("country").alias("__loose"))
+    locations = read_table(spark, tables_dir, "vaccine_sheet").select("location").where(
+        F.col("location").isNotNull()
+    ).distinct()
+    loc_loose = locations.select(
+        F.col("location").alias("vaccination_location"), _loose_name("location").alias("__loose")
+    )
+    matched = orphans.join(sheet_loose, "__loose", "left").join(loc_loose, "__loose", "left")
+    return matched.where(
+        F.col("sheet_country").isNotNull() | F.col("vaccination_location").isNotNull()
+    ).select("feed_country", "sheet_country", "vaccination_location")
+
+
 # ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _TYPE_CASE = """CASE
@@ -244,3 +275,20 @@ FROM vaccine_sheet v
 WHERE NOT EXISTS (SELECT 1 FROM country_sheet s WHERE {sql_strip('s.country')} = v.location)
 GROUP BY iso_code, location
 """
+
+def _sql_loose(expr: str) -> str:
+    return f"lower(regexp_replace({expr}, '{WHITE_SPACE_CLASS}+', ' ', 'g'))"
+
+
+COUNTRY_NAME_CROSSWALK_SQL = f"""
+WITH f AS ({FEED_SQL}),
+s AS (SELECT DISTINCT {sql_strip('country')} AS country FROM country_sheet),
+o AS (SELECT DISTINCT country AS feed_country FROM f WHERE country NOT IN (SELECT country FROM s)),
+ol AS (SELECT feed_country, {_sql_loose(sql_strip('feed_country'))} AS k FROM o),
+sl AS (SELECT country AS sheet_country, {_sql_loose(sql_strip('country'))} AS k FROM s),
+vl AS (SELECT DISTINCT location AS vaccination_location, {_sql_loose(sql_strip('location'))} AS k
+       FROM vaccine_sheet WHERE location IS NOT NULL)
+SELECT ol.feed_country, sl.sheet_country, vl.vaccination_location
+FROM ol LEFT JOIN sl ON sl.k = ol.k LEFT JOIN vl ON vl.k = ol.k
+WHERE sl.sheet_country IS NOT NULL OR vl.vaccination_location IS NOT NULL
+"""
