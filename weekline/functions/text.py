@@ -45,20 +45,25 @@ WHITE_SPACE_CLASS = _braced_class(WHITE_SPACE_CODE_POINTS)
 # Leading or trailing white space, for regexp_replace in Spark and DuckDB.
 STRIP_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
-_PY_WHITE_SPACE = "".join(
-    chr(c) for lo, hi in WHITE_SPACE_CODE_POINTS for c in range(lo, hi + 1)
-)
+# The same code points as one string, for trim and for Python's str.strip.
+WHITE_SPACE_CHARS = "".join(chr(c) for lo, hi in WHITE_SPACE_CODE_POINTS for c in range(lo, hi + 1))
 
 
 def strip_unicode(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; case and inner spaces stay."""
+    """Remove leading and trailing Unicode white space; case and inner spaces stay.
+
+    ``trim`` with an explicit character set strips any of those characters from
+    both ends; it gives the same result as :data:`STRIP_PATTERN` and is several
+    times faster than the regular expression, whose second alternative is retried
+    at every position of the string.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_text(value: str) -> str:
     """Python twin of :func:`strip_unicode`, for per-line helpers."""
-    return value.strip(_PY_WHITE_SPACE)
+    return value.strip(WHITE_SPACE_CHARS)
 
 
 def normalize_column_name(name: str) -> str:
