@@ -144,14 +144,18 @@ def rate_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ISO weeks with no stored row strictly between a series' first and last week."""
-    s = _by_week(stored(spark, tables_dir)).where(F.col("__w").isNotNull())
-    present = s.select(*SERIES_KEY, "__w").distinct()
-    span = s.groupBy(*SERIES_KEY).agg(F.min("__w").alias("lo"), F.max("__w").alias("hi"))
-    candidates = span.where(F.col("hi") - F.col("lo") >= 2).select(
-        *SERIES_KEY, F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("__w")
+    """ISO weeks with no stored row strictly between a series' first and last week.
+
+    The missing weeks are exactly the gaps between consecutive stored weeks, so a
+    window over each series yields them directly: only the gaps are expanded, and
+    no candidate week is joined back against the stored ones.
+    """
+    s = _by_week(stored(spark, tables_dir)).where(F.col("__w").isNotNull()).select(*SERIES_KEY, "__w")
+    w = Window.partitionBy(*SERIES_KEY).orderBy("__w")
+    nxt = s.withColumn("__next", F.lead("__w").over(w))
+    gaps = nxt.where(F.col("__next") - F.col("__w") > 1).select(
+        *SERIES_KEY, F.explode(F.sequence(F.col("__w") + 1, F.col("__next") - 1)).alias("__w")
     )
-    gaps = candidates.join(present, [*SERIES_KEY, "__w"], "left_anti")
     return gaps.select(*SERIES_KEY, label_of_index("__w").alias("year_week"))
 
 
