@@ -46,9 +46,13 @@ def test_incremental_stream_equals_refresh_and_resumes(spark, small_dir, workdir
     write_weekly_table(stored, table)
     # First run sees only the first file; the second run must pick up only the rest.
     _land(raw.where(F.col("feed_file") == files[0]), "feed_file", landing)
-    feed_stream.incremental_stream(spark, f"{landing}/*", table, f"{workdir}/state", run_date="2024-02-01")
+    feed_stream.incremental_stream(
+        spark, f"{landing}/*", table, f"{workdir}/state", run_date="2024-02-01", landing_format="records"
+    )
     _land(raw.where(F.col("feed_file") != files[0]), "feed_file", landing)
-    out = feed_stream.incremental_stream(spark, f"{landing}/*", table, f"{workdir}/state", run_date="2024-02-01")
+    out = feed_stream.incremental_stream(
+        spark, f"{landing}/*", table, f"{workdir}/state", run_date="2024-02-01", landing_format="records"
+    )
     batches = os.listdir(((workdir[5:] if workdir.startswith("file:") else workdir)) + "/state/batches")
     assert len(batches) == len(files)
 
@@ -93,3 +97,47 @@ def test_landing_volume_counts_late_deliveries(spark, workdir):
         dt.date(2024, 1, 2): (2, 1, 2, 1),
         dt.date(2024, 1, 3): (1, 1, 1, 1),
     }
+
+
+def test_landed_json_lines_round_trip(spark, workdir):
+    from weekline.sources.feed import read_landed_lines
+
+    # Invented landed files, one with a trailing newline, one with CRLF endings and an empty line.
+    folder = (workdir[5:] if workdir.startswith("file:") else workdir) + "/landed/2024"
+    os.makedirs(folder)
+    with open(f"{folder}/a.json", "w") as f:
+        f.write('{"country": "Aland"}\n{"broken"\n')
+    with open(f"{folder}/b.json", "w", newline="") as f:
+        f.write('{"x": 1}\r\n\r\n{"y": "2"}')
+    got = sorted(tuple(r) for r in read_landed_lines(spark, f"{folder}/*.json", base_path=os.path.dirname(folder)).collect())
+    assert got == [
+        ("2024/a.json", 1, '{"country": "Aland"}'),
+        ("2024/a.json", 2, '{"broken"'),
+        ("2024/b.json", 1, '{"x": 1}'),
+        ("2024/b.json", 2, ""),
+        ("2024/b.json", 3, '{"y": "2"}'),
+    ]
+
+
+def test_incremental_stream_over_json_lines_files(spark, small_dir, workdir):
+    raw = read_table(spark, small_dir, "feed_raw")
+    stored = read_table(spark, small_dir, "weekly_store")
+    landing = f"{workdir}/landing"
+    local_landing = landing[5:] if landing.startswith("file:") else landing
+    files = [r[0] for r in raw.select("feed_file").distinct().orderBy("feed_file").collect()]
+    for i, name in enumerate(files):
+        path = f"{local_landing}/{i:03d}.json"
+        os.makedirs(local_landing, exist_ok=True)
+        bodies = [r["body"] for r in raw.where(F.col("feed_file") == name).orderBy("line_no").collect()]
+        with open(path, "w") as f:
+            f.write("\n".join(bodies) + "\n")
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+    table = f"{workdir}/stream_table"
+    write_weekly_table(stored, table)
+    out = feed_stream.incremental_stream(
+        spark, f"{landing}/*.json", table, f"{workdir}/state", run_date="2024-02-01", base_path=landing
+    )
+    batch_table = f"{workdir}/batch_table"
+    write_weekly_table(stored, batch_table)
+    expected = refresh_weekly(spark, raw, batch_table, "2024-02-01", f"{workdir}/batch")
+    assert _no_dates(out) == _no_dates(expected)

@@ -208,6 +208,37 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_files(files: DataFrame, base_path: str | None = None) -> DataFrame:
+    """Whole-file text rows (``value`` and ``file_path``) to numbered raw lines.
+
+    Each landed file arrives as one row; splitting it and exploding with positions
+    gives every line its number from 1, so the (feed_file, line_no) order of the
+    lines is exact. ``feed_file`` is the file path, relative to ``base_path`` when
+    given. A trailing newline does not make an empty last line.
+    """
+    path = F.col("file_path")
+    if base_path:
+        # The metadata path is a full URI (file:/..., s3://...); the base may lack the scheme.
+        prefix = base_path.split(":", 1)[1] if ":" in base_path.split("/", 1)[0] else base_path
+        prefix = prefix.rstrip("/") + "/"
+        path = F.when(F.instr(path, prefix) > 0, F.substring_index(path, prefix, -1)).otherwise(path)
+    text = F.regexp_replace(F.col("value"), "\n$", "")
+    with_lines = files.select(path.alias("feed_file"), F.posexplode(F.split(text, "\n")).alias("pos", "body"))
+    return with_lines.select(
+        "feed_file", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("body", "\r$", "").alias("body")
+    )
+
+
+def read_landed_lines(spark: SparkSession, paths: str | list[str], base_path: str | None = None) -> DataFrame:
+    """Read landed JSON-lines files as raw lines (feed_file, line_no, body).
+
+    A file is read whole by one task, which is the unit the feed lands in; line
+    numbers need the whole file anyway.
+    """
+    files = spark.read.text(paths, wholetext=True).select("value", "_metadata.file_path")
+    return lines_of_files(files, base_path)
+
+
 def parse_feed_lines(raw: DataFrame) -> DataFrame:
     """Every valid raw line, with its file and line number; repeated lines stay."""
     return valid_lines(checked_lines(raw))

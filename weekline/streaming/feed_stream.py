@@ -29,7 +29,7 @@ from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
 from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import path_exists
-from weekline.sources.feed import FEED_FIELDS, RAW_LINE_SCHEMA
+from weekline.sources.feed import FEED_FIELDS, RAW_LINE_SCHEMA, lines_of_files
 
 FEED_KEY = ["country", "year_week", "indicator"]
 
@@ -83,20 +83,36 @@ def incremental_stream(
     max_files_per_trigger: int = 1,
     run_date: str | None = None,
     processing_time: str | None = None,
+    landing_format: str = "lines",
+    base_path: str | None = None,
 ) -> DataFrame:
-    """Apply each newly landed raw-line file to the stored weekly table.
+    """Apply each newly landed feed file to the stored weekly table.
 
-    Landed files hold raw lines (feed_file, line_no, body) and are taken in
-    arrival order. Each micro-batch goes through the daily refresh: invalid lines
+    Landed files are JSON-lines text (``landing_format="lines"``; the line number
+    comes from the file, ``feed_file`` is the path relative to ``base_path``) or
+    Parquet records of (feed_file, line_no, body) (``"records"``). They are taken
+    in arrival order. Each micro-batch goes through the daily refresh: invalid lines
     are quarantined under ``<state_dir>/batches/<id>``, the rest are diffed and
     upserted, changed rows stamped with the batch's run date (today, UTC, unless
     ``run_date`` is given). Returns the table after the stream stops.
     """
-    lines = (
-        spark.readStream.schema(RAW_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    if landing_format == "lines":
+        files = (
+            spark.readStream.format("text")
+            .option("wholetext", "true")
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .load(landing_dir)
+            .select("value", "_metadata.file_path")
+        )
+        lines = lines_of_files(files, base_path)
+    elif landing_format == "records":
+        lines = (
+            spark.readStream.schema(RAW_LINE_SCHEMA)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing_dir)
+        )
+    else:
+        raise ValueError(f"landing_format must be 'lines' or 'records', not {landing_format!r}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_weekly(
