@@ -22,3 +22,24 @@ def test_refresh_command(spark, small_dir, workdir):
     args = ["refresh", "--lines", lines, "--table", table, "--run-date", "2024-02-01", "--work", f"{workdir}/run"]
     assert cli.main(args, spark=spark) == 0
     assert spark.read.parquet(table).count() >= read_table(spark, small_dir, "weekly_store").count()
+
+
+def test_refresh_from_json_lines_files(spark, small_dir, workdir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, small_dir, "feed_raw")
+    folder = (workdir[5:] if workdir.startswith("file:") else workdir) + "/landed"
+    os.makedirs(folder)
+    for i, (name,) in enumerate(raw.select("feed_file").distinct().orderBy("feed_file").collect()):
+        bodies = [r["body"] for r in raw.where(F.col("feed_file") == name).orderBy("line_no").collect()]
+        with open(f"{folder}/{i:03d}.json", "w") as f:
+            f.write("\n".join(bodies) + "\n")
+    table = f"{workdir}/weekly"
+    write_weekly_table(read_table(spark, small_dir, "weekly_store"), table)
+    args = ["refresh", "--json-lines", "--lines", f"{folder}/*.json", "--table", table, "--run-date", "2024-02-01",
+            "--work", f"{workdir}/run"]
+    assert cli.main(args, spark=spark) == 0
+    quarantined = spark.read.parquet(f"{workdir}/run/quarantine").count()
+    assert quarantined > 0

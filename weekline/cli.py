@@ -3,12 +3,13 @@
     spark-submit weekline/cli.py list
     spark-submit weekline/cli.py run top_rates_among_richest /data/tables --show 10
     spark-submit weekline/cli.py run missing_weeks /data/tables --output /data/reports/missing_weeks
-    spark-submit weekline/cli.py refresh --lines /landing/2024-02-01 --table /data/weekly \\
-        --run-date 2024-02-01 --work /data/work/refresh-2024-02-01
+    spark-submit weekline/cli.py refresh --json-lines --lines "/landing/2024/02/01/*.json" \\
+        --table /data/weekly --run-date 2024-02-01 --work /data/work/refresh-2024-02-01
 
 ``run`` executes a job over a folder of tables and either shows the first rows or
-writes the whole result as Parquet. ``refresh`` applies landed raw lines (Parquet
-with feed_file, line_no, body) to a stored weekly table.
+writes the whole result as Parquet. ``refresh`` applies landed raw lines to a
+stored weekly table: JSON-lines files with ``--json-lines``, or Parquet records
+of (feed_file, line_no, body).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from weekline.plans import archive, audits, loads, questions, reports, series, vaccines
+from weekline.sources.feed import read_landed_lines
 
 # Jobs that take (spark, tables_dir) and return a DataFrame.
 JOBS = {
@@ -110,7 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     ref = sub.add_parser("refresh", help="apply landed raw lines to the stored weekly table")
-    ref.add_argument("--lines", required=True, help="Parquet folder of landed lines")
+    ref.add_argument("--lines", required=True, help="landed lines: Parquet (feed_file, line_no, body) or, with --json-lines, JSON-lines files")
+    ref.add_argument("--json-lines", action="store_true", help="read --lines as landed JSON-lines text files")
     ref.add_argument("--table", required=True, help="the stored weekly table (partitioned Parquet)")
     ref.add_argument("--run-date", required=True)
     ref.add_argument("--work", required=True, help="a folder unique to this run, for quarantine and staging")
@@ -132,7 +135,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             df.show(args.show, truncate=False)
         return 0
-    lines = spark.read.parquet(args.lines)
+    lines = read_landed_lines(spark, args.lines) if args.json_lines else spark.read.parquet(args.lines)
     table = loads.refresh_weekly(spark, lines, args.table, args.run_date, args.work)
     print(f"stored rows after refresh: {table.count()}")
     return 0
