@@ -190,3 +190,34 @@ def test_jdbc_round_trip(spark, small_dir):
     )
     assert back.schema == stored.schema or [f.dataType for f in back.schema] == [f.dataType for f in stored.schema]
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_upsert_finishes_from_staged_copy_after_a_failed_swap(spark, small_dir, workdir):
+    from weekline.operators.changes import merge_upsert
+    from weekline.plans.loads import PARTITION
+    from weekline.sinks.upsert import partitions_of, upsert_partitioned, year_partition
+
+    keys = ["country", "year_week", "indicator"]
+    stored = read_table(spark, small_dir, "weekly_store")
+    path = f"{workdir}/weekly"
+    write_weekly_table(stored, path)
+    changes = (
+        read_weekly_table(spark, path)
+        .where(F.col("year_week").startswith("2021"))
+        .limit(5)
+        .withColumn("weekly_count", F.lit(-7).cast("bigint"))
+        .withColumn(PARTITION, year_partition())
+    )
+    changes = spark.createDataFrame(changes.collect(), changes.schema)
+    stage = f"{workdir}/stage"
+    # A first attempt staged the merged year, then died while swapping it in,
+    # leaving that year holding a stray row only.
+    merged = merge_upsert(partitions_of(spark.read.parquet(path), PARTITION, [2021]), changes, keys)
+    merged.write.partitionBy(PARTITION).parquet(stage)
+    stray = changes.limit(1).withColumn("weekly_count", F.lit(999).cast("bigint"))
+    stray.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    upsert_partitioned(spark, changes, path, keys, PARTITION, stage)
+    after = read_weekly_table(spark, path)
+    assert after.count() == stored.count()
+    assert after.where(F.col("weekly_count") == 999).count() == 0
+    assert after.where(F.col("weekly_count") == -7).count() == 5
