@@ -6,7 +6,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from weekline.functions.text import strip_text, strip_unicode
 from weekline.functions.weeks import iso_week_label, label_of_index, week_index, week_monday
