@@ -60,6 +60,7 @@ JOBS = {
         series.weekly_pivot,
         series.case_fatality_latest,
         series.rows_loaded_on,
+        series.weekly_excess_over_baseline,
         vaccines.enrich_vaccinations,
         vaccines.vaccinations_weekly,
         vaccines.vaccination_forward_fill,

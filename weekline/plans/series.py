@@ -159,6 +159,38 @@ def missing_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.select(*SERIES_KEY, label_of_index("__w").alias("year_week"))
 
 
+def weekly_excess_over_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored weekly count against the mean of the same ISO week number in earlier years.
+
+    One row per stored row with a valid week: baseline_years = earlier years of the
+    same country, indicator and week number with a non-null count, baseline =
+    their mean (null when there are none), excess = weekly_count - baseline, and
+    ratio = weekly_count / baseline (null when the baseline is 0 or null). A window
+    per (country, indicator, week number) ordered by year averages the earlier
+    rows, so years are never paired with each other.
+    """
+    s = stored(spark, tables_dir).where(week_index("year_week").isNotNull())
+    year = F.substring("year_week", 1, 4).cast("int")
+    week = F.substring("year_week", 6, 2).cast("int")
+    keyed = s.select("country", "indicator", "year_week", "weekly_count", year.alias("__y"), week.alias("__wk"))
+    w = Window.partitionBy("country", "indicator", "__wk").orderBy("__y").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    with_base = keyed.select(
+        "country",
+        "indicator",
+        "year_week",
+        "weekly_count",
+        F.count("weekly_count").over(w).cast("int").alias("baseline_years"),
+        F.avg("weekly_count").over(w).alias("baseline"),
+    )
+    return with_base.select(
+        "*",
+        (F.col("weekly_count") - F.col("baseline")).alias("excess"),
+        ratio("weekly_count", "baseline").alias("ratio"),
+    )
+
+
 def _pivot_cases_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = stored(spark, tables_dir).where(F.col("indicator").isin("cases", "deaths"))
     return s.groupBy("country", "year_week").pivot("indicator", ["cases", "deaths"]).agg(
@@ -303,3 +335,14 @@ FROM q JOIN l USING (country, year_week)
 """
 
 ROWS_LOADED_ON_SQL = "SELECT * FROM weekly_store WHERE updated_at = DATE '2023-11-15'"
+
+WEEKLY_EXCESS_OVER_BASELINE_SQL = f"""
+WITH s AS (SELECT country, indicator, year_week, weekly_count,
+                  CAST(substr(year_week, 1, 4) AS INTEGER) AS y, CAST(substr(year_week, 6, 2) AS INTEGER) AS wk
+           FROM weekly_store WHERE {_W} IS NOT NULL),
+b AS (SELECT a.country, a.indicator, a.year_week, a.weekly_count,
+             CAST(count(p.weekly_count) AS INTEGER) AS baseline_years, avg(p.weekly_count) AS baseline
+      FROM s a LEFT JOIN s p ON p.country = a.country AND p.indicator = a.indicator AND p.wk = a.wk AND p.y < a.y
+      GROUP BY a.country, a.indicator, a.year_week, a.weekly_count)
+SELECT *, weekly_count - baseline AS excess, {sql_ratio('weekly_count', 'baseline')} AS ratio FROM b
+"""
