@@ -221,3 +221,19 @@ def test_upsert_finishes_from_staged_copy_after_a_failed_swap(spark, small_dir,
     assert after.count() == stored.count()
     assert after.where(F.col("weekly_count") == 999).count() == 0
     assert after.where(F.col("weekly_count") == -7).count() == 5
+
+
+def test_jdbc_scan_of_empty_table_and_explicit_bounds(spark, small_dir):
+    # Derby runs inside this JVM, so the test needs a single-process session.
+    from weekline.sinks.jdbc import write_jdbc
+    from weekline.sources.jdbc import scan_jdbc
+
+    url = "jdbc:derby:memory:weeklineempty;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stored = read_table(spark, small_dir, "weekly_store")
+    write_jdbc(stored.limit(0), url, "empty_copy", properties=props)
+    assert scan_jdbc(spark, url, "empty_copy", "population", 4, props).count() == 0
+    write_jdbc(stored, url, "full_copy", properties=props, max_connections=2)
+    # Bounds only shape the ranges: rows outside them still come back.
+    back = scan_jdbc(spark, url, "full_copy", "population", 3, props, bounds=(1000, 2000))
+    assert back.count() == stored.count()
