@@ -61,6 +61,7 @@ JOBS = {
         series.case_fatality_latest,
         series.rows_loaded_on,
         series.weekly_excess_over_baseline,
+        series.country_week_completeness,
         vaccines.enrich_vaccinations,
         vaccines.vaccinations_weekly,
         vaccines.vaccination_forward_fill,

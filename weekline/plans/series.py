@@ -191,6 +191,23 @@ def weekly_excess_over_baseline(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def country_week_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and indicator: ISO weeks spanned from first to last stored week, weeks
+    stored, and their share, to rank how completely each series is reported.
+
+    One aggregate per series over the week index; rows whose year_week is not an
+    ISO week are ignored.
+    """
+    s = _by_week(stored(spark, tables_dir)).where(F.col("__w").isNotNull())
+    agg = s.groupBy(*SERIES_KEY).agg(
+        F.min("year_week").alias("first_week"),
+        F.max("year_week").alias("last_week"),
+        (F.max("__w") - F.min("__w") + 1).cast("bigint").alias("weeks_spanned"),
+        F.count_distinct("__w").alias("weeks_stored"),
+    )
+    return agg.withColumn("completeness", ratio("weeks_stored", "weeks_spanned"))
+
+
 def _pivot_cases_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = stored(spark, tables_dir).where(F.col("indicator").isin("cases", "deaths"))
     return s.groupBy("country", "year_week").pivot("indicator", ["cases", "deaths"]).agg(
@@ -346,3 +363,12 @@ b AS (SELECT a.country, a.indicator, a.year_week, a.weekly_count,
       GROUP BY a.country, a.indicator, a.year_week, a.weekly_count)
 SELECT *, weekly_count - baseline AS excess, {sql_ratio('weekly_count', 'baseline')} AS ratio FROM b
 """
+
+COUNTRY_WEEK_COMPLETENESS_SQL = f"""
+WITH s AS (SELECT country, indicator, year_week, {_W} AS w FROM weekly_store),
+v AS (SELECT * FROM s WHERE w IS NOT NULL)
+SELECT country, indicator, min(year_week) AS first_week, max(year_week) AS last_week,
+       CAST(max(w) - min(w) + 1 AS BIGINT) AS weeks_spanned, count(DISTINCT w) AS weeks_stored,
+       {sql_ratio('count(DISTINCT w)', 'max(w) - min(w) + 1')} AS completeness
+FROM v GROUP BY country, indicator
+"""
