@@ -72,6 +72,7 @@ JOBS = {
         reports.gdp_vs_coverage,
         reports.density_vs_cases,
         reports.fatality_vs_coverage,
+        reports.vaccination_coverage_by_region,
         reports.coverage_cases_correlation,
         reports.coverage_gdp_regression,
         reports.top_per_continent,
