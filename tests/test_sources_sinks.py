@@ -94,3 +94,15 @@ def test_question_one_nulls_first_option(spark, small_dir):
     assert len(default) == 1 and len(literal) == 1
     if default[0]["cases_per_100k"] is not None:
         assert literal[0]["cases_per_100k"] is None or literal[0] == default[0]
+
+
+def test_scan_csv_null_tokens(spark, workdir):
+    # A made-up two-row sheet where "NA" is a missing value.
+    folder = _local(workdir) + "/csv"
+    os.makedirs(folder)
+    with open(f"{folder}/s.csv", "w") as f:
+        f.write('Country,Climate\n"Aland, North",NA\nBorra,2\n')
+    kept = sorted(tuple(r) for r in scan_csv(spark, f"{folder}/s.csv").collect())
+    assert kept == [("Aland, North", "NA"), ("Borra", "2")]
+    nulled = sorted(scan_csv(spark, f"{folder}/s.csv", null_tokens=("NA",)).collect(), key=lambda r: r[0])
+    assert [tuple(r) for r in nulled] == [("Aland, North", None), ("Borra", "2")]

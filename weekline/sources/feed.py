@@ -301,6 +301,7 @@ def scan_csv(
     reader = spark.read.option("header", True).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(paths)
-    for token in null_tokens:
-        df = df.replace(token, None, subset=[f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)])
+    text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    for token in null_tokens if text_columns else ():
+        df = df.replace(token, None, subset=text_columns)
     return df
