@@ -25,6 +25,20 @@ def test_global_row_number_is_sorted_permutation(spark):
     assert [r["id"] for r in got] == [r[0] for r in expected]
 
 
+def test_global_row_number_does_not_depend_on_the_boundary_sample(spark):
+    # A sample of one row per partition gives other boundaries each time it is drawn.
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "1")
+    try:
+        df = spark.range(0, 20_000, 1, 8).select(F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("payload"))
+        numbered = global_row_number(df, [F.col("v").asc()], "rn", partitions=16)
+        assert numbered.select("rn").distinct().count() == numbered.agg(F.max("rn")).first()[0] == 20_000
+        got = [r["v"] for r in numbered.orderBy("rn").collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert got == sorted(got)
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     rnd = random.Random(3)
     # One group holds most rows, as a hot key would.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekline.sinks.workspace import scratch_root
+
 
 def _order(order: list[Column], tiebreak: list[str]) -> list[Column]:
     return list(order) + [F.col(c).asc() for c in tiebreak]
@@ -67,11 +69,13 @@ def global_row_number(
 
     Rows are range-partitioned on the ordering and sorted within each range; a
     row's number is its position in its range plus the row counts of the ranges
-    before it. Only one small row per range reaches the offset step, and its size
-    is bounded by the number of ranges, so broadcasting it is safe. Both uses of
-    the ranges read the same shuffle (Spark reuses the exchange).
+    before it. Range boundaries come from a sample, so the ranges are computed once
+    and kept in a checkpoint: rows and range sizes then always agree. Only one small
+    row per range reaches the offset step, and its size is bounded by the number of
+    ranges, so broadcasting it is safe.
     """
     spark = df.sparkSession
+    scratch_root(spark)  # registers the shared checkpoint folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
@@ -79,6 +83,7 @@ def global_row_number(
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__pid", F.shiftright(F.col("__mid"), 33))
         .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+        .checkpoint()
     )
     sizes = ranged.groupBy("__pid").agg(F.max("__local").alias("__size"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
