@@ -12,7 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekline.llm import jaccard_join, packing, quality, sharding, storage, token_files, toxicity
+from weekline.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    packing,
+    quality,
+    sharding,
+    storage,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+)
 from weekline.sinks.workspace import new_run_dir
 from weekline.sources.tables import read_table
 
@@ -79,3 +91,55 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shuffle_into_shards(keys, ["doc_id", "size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as written to WARC archives and read back."""
+    archives = warc.write_warc(read_table(spark, tables_dir, "pages"), new_run_dir(spark, "warc"))
+    return warc.read_warc(archives).drop("url", "payload")
+
+
+def license_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices per document; phrases that name a licence are counted apart."""
+    scanned = licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    places = F.col("license_scan.places")
+    phrases = F.filter(places, lambda p: p["phrase"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda p: p["label"]))), ",")
+
+    return scanned.select(
+        "doc_id",
+        F.col("license_scan.n_words").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda p: p["start"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda p: p["start"])).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(places).alias("labels"),
+        F.coalesce(F.array_max(F.transform(places, lambda p: p["coverage"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, a row per document and item."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", "leak.*", (F.col("leak.shared") / F.col("leak.n_shingles")).alias("containment")
+    )
+
+
+#: Hosts and paths whose standing is known.
+URL_RULES = [
+    url_filter.UrlRule("allow", "com"),
+    url_filter.UrlRule("block", "example.com", "/en/"),
+    url_filter.UrlRule("allow", "www.example.com", "/en/"),
+    url_filter.UrlRule("block", "net", "/es/"),
+    url_filter.UrlRule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page with the rule that decides on its url, or its host's standing among its neighbours."""
+    judged = url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

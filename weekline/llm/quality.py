@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 #: ASCII white space, which parts words.
 _SPACE = r"[ \t\n\x0B\f\r]+"
 
+#: Fewest words, and the largest percentage of them in repeated windows.
+SHORTEST, MOST_REPEATED = 50, 50
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -125,6 +128,24 @@ def first_broken(rules_: list[Rule]) -> Column:
     return verdict
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that break no rule, length and repetition included."""
+    text = F.coalesce("text", F.lit(""))
+
+    def all_rules(words_: Column) -> list[Rule]:
+        too_short = Rule("too_short", F.size(words_) < SHORTEST)
+        repetition = Rule("repetition", 100 * n_repeated_words(words_) > MOST_REPEATED * F.size(words_))
+        return [too_short, repetition, *rules(text, words_)]
+
+    sample = docs.select("text").withColumn("__words", words(text))
+    order = [rule.name for rule in order_rules(sample, all_rules(F.col("__words")))]
+
+    def verdict(words_: Column) -> Column:
+        return first_broken(sorted(all_rules(words_), key=lambda rule: order.index(rule.name)))
+
+    return docs.where(_let(words(text), verdict).isNull())
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` with the figures, ``base_failed`` (fewer than 50 words, or over half of
     them in repeated windows), ``kept`` and ``broken_rule``.
@@ -143,7 +164,7 @@ def judge(docs: DataFrame) -> DataFrame:
             "n_repeat_words": n_repeated_words(held),
         }
     )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < SHORTEST) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return (
         figures.withColumn("base_failed", failed)
         .withColumn("broken_rule", F.when(~F.col("base_failed"), first_broken(order)))

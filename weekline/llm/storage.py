@@ -48,7 +48,7 @@ def create_file(uri: str):
     """Open a new file for writing, with its folder."""
     fs, path = file_system(uri)
     fs.create_dir(path.rpartition("/")[0], recursive=True)
-    return fs.open_output_stream(path)
+    return fs.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str):
