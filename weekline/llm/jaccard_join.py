@@ -145,7 +145,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _compare(tasks: DataFrame, held: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links (a, b) among the sets of each task, by exact Jaccard similarity."""
+    """Links (a, b) that connect the sets of each task as their exact similarities do.
+
+    A set is tied to the first one that it reaches, so a task gives fewer links than it has sets.
+    """
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         found = {}
@@ -155,13 +158,26 @@ def _compare(tasks: DataFrame, held: DataFrame, percent: int, shingle_words: int
                 if set_id(shingles) == node:  # an id that occurs with several texts brings them all
                     found[node] = shingles
         nodes, sets = np.array(list(found), np.int64), list(found.values())
-        a, b = linked_pairs(sets, percent)
-        return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
+        first = first_linked(len(sets), *linked_pairs(sets, percent))
+        tied = np.flatnonzero(first != np.arange(len(sets)))
+        return pd.DataFrame({"a": nodes[tied], "b": nodes[first[tied]]})
 
     rows = tasks.join(held, "node").select("task", "node", "text")
     return store(rows.groupBy("task").applyInPandas(links, "a long, b long").distinct(), "links")
 
 
+def first_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of n positions the smallest one that the links (a, b) lead to."""
+    first = np.arange(n)
+    while True:
+        before = first.copy()
+        np.minimum.at(first, b, first[a])
+        np.minimum.at(first, a, first[b])
+        first = first[first]
+        if (first == before).all():
+            return first
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of sets whose similarity is at least ``percent`` / 100."""
     if len(sets) < 2:
