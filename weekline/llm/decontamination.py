@@ -95,4 +95,4 @@ def _leaks_in(index: Broadcast, threshold: float):
     def leaks(texts: pd.Series) -> pd.Series:
         return pd.Series([index.value.leaks(text, threshold) for text in texts], dtype=object)
 
-    return leaks
+    return leaks.asNondeterministic()  # else filters on the result would read each text again

@@ -6,8 +6,8 @@ unlabelled text stands for a mixture of both classes, the toxic share (the class
 is subtracted from its risk, and a batch whose corrected risk falls below zero, a sign of
 overfitting, is unlearned. Features are a text's distinct words and the shares of words with equal first
 letters, so that other forms of a known word count too; training keeps those that stand
-out most among the toxic texts. The threshold is set so that the class prior's share of the
-unlabelled texts lies above it.
+out most among the toxic texts. The threshold lies in the widest gap between scores near the
+class prior's share of the unlabelled texts.
 
 Training takes a bounded sample (``max_positive``, ``max_unlabelled``) to the Spark driver;
 scoring reads every whole text. A null or empty text gets the score of a text without any
@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekline.llm.storage import store
 from weekline.llm.words import split_words
 
 #: Numbers of words, then as many of word beginnings.
@@ -61,12 +62,12 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, np.where(found < _WORDS, 1, share).astype(np.float32)
 
 
-def telling_features(positive: list, unlabelled: list, size: int) -> np.ndarray:
-    """Which features to keep: the ``size`` whose share among the toxic texts lies the most
-    standard errors above that among the unlabelled ones, and at least two."""
-    in_toxic, in_all = (np.bincount(np.concatenate([f for f, _ in t]), minlength=N_FEATURES) for t in (positive, unlabelled))
-    usual = (in_all + 1) / (len(unlabelled) + 2)
-    excess = (in_toxic / len(positive) - usual) / np.sqrt(usual * (1 - usual) / len(positive))
+def telling_features(in_toxic: np.ndarray, in_all: np.ndarray, n_toxic: int, n_all: int, size: int = 200) -> np.ndarray:
+    """Which features to keep, from the numbers of toxic and of unlabelled texts that have
+    each: the ``size`` whose share among the toxic texts lies the most standard errors
+    above that among the unlabelled ones, and at least two."""
+    usual = (in_all + 1) / (n_all + 2)
+    excess = (in_toxic / max(1, n_toxic) - usual) / np.sqrt(usual * (1 - usual) / max(1, n_toxic))
     excess[in_toxic < 3] = 0
     return excess >= max(2.0, np.sort(excess)[-size])
 
@@ -85,7 +86,7 @@ def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def train(positive: list, unlabelled: list, prior: float, size: int = 200, epochs: int = 20, batch: int = 256, seed: int = 0) -> ToxicityModel:
+def train(positive: list, unlabelled: list, prior: float, epochs: int = 20, batch: int = 256, seed: int = 0) -> ToxicityModel:
     """Fit a model to the features of confirmed toxic and of unlabelled texts.
 
     The risk is ``prior * loss(positive as toxic) + max(0, loss(unlabelled as clean) -
@@ -93,8 +94,7 @@ def train(positive: list, unlabelled: list, prior: float, size: int = 200, epoch
     """
     if not positive or not unlabelled:
         return ToxicityModel(np.zeros(N_FEATURES, np.float32), -30.0)
-    random, kept = np.random.default_rng(seed), telling_features(positive, unlabelled, size)
-    positive, unlabelled = ([(f[kept[f]], v[kept[f]]) for f, v in texts] for texts in (positive, unlabelled))
+    random = np.random.default_rng(seed)
     weights, bias = np.zeros(N_FEATURES + 1, np.float32), np.float32(np.log(prior / (1 - prior)))
     weights[-1] = bias
     mean, square, step = np.zeros_like(weights), np.zeros_like(weights), 0
@@ -127,8 +127,18 @@ def train(positive: list, unlabelled: list, prior: float, size: int = 200, epoch
             mean, square = 0.9 * mean + 0.1 * change, 0.99 * square + 0.01 * change**2
             rate = 0.05 * (1 - epoch / epochs)
             weights -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
-    margins = [float(weights[f] @ v) for f, v in unlabelled]
-    return ToxicityModel(weights[:-1], -float(np.quantile(margins, 1 - prior)))
+    return ToxicityModel(weights[:-1], -_threshold(np.array([float(weights[f] @ v) for f, v in unlabelled]), prior))
+
+
+def _threshold(margins: np.ndarray, prior: float) -> float:
+    """Where to part the unlabelled texts: amid the widest gap near the class prior's share of them."""
+    falling = -np.sort(-margins)
+    low = min(int(0.75 * prior * len(falling)), len(falling) - 1)
+    near = falling[low : int(1.1 * prior * len(falling)) + 2]
+    if len(near) < 2:
+        return float(near[0])
+    widest = int(np.argmax(near[:-1] - near[1:]))
+    return float(near[widest] + near[widest + 1]) / 2
 
 
 def fit_toxicity(
@@ -140,7 +150,7 @@ def fit_toxicity(
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on documents (doc_id, text) whose ``labels`` (doc_id, toxic) say 1, and on
-    unlabelled ones. ``may_train`` is a condition on doc_id that both must meet.
+    unlabelled ones, about ``max_positive`` and ``max_unlabelled`` of them. ``may_train`` is a condition on doc_id that both must meet.
 
     The class prior is the share of 1 among the labels that may be used.
     """
@@ -149,26 +159,37 @@ def fit_toxicity(
     n_known, n_toxic = known.agg(F.count("*"), F.sum((F.col("toxic") == 1).cast("int"))).first()
     texts = docs.where(allowed).select("doc_id", "text")
 
+    def sample(rows: DataFrame, n_rows: int, size: int, toxic_: bool) -> DataFrame:
+        share = int(min(1.0, size / max(1, n_rows)) * (1 << 30))
+        chosen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) < share
+        return rows.where(chosen).select("text", F.lit(toxic_).alias("toxic"))
+
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [text_features(t) for t in rows["text"]]
-            yield pd.DataFrame({"found": [f for f, _ in found], "value": [v for _, v in found]})
-
-    def sample(rows: DataFrame, n_rows: int, size: int) -> list:
-        if not n_rows:
-            return []
-        order = F.xxhash64("doc_id", F.lit(seed))
-        # Slightly more than needed by a hash of the id, then the smallest hashes.
-        share = min(1.0, 1.2 * size / n_rows + 50 / n_rows)
-        chosen = rows.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20))).orderBy(order).limit(size)
-        table = chosen.mapInPandas(features, "found array<int>, value array<float>").toPandas()
-        return [(np.asarray(f, np.int32), np.asarray(v, np.float32)) for f, v in zip(table["found"], table["value"])]
-
-    toxic = known.where("toxic = 1").select("doc_id")
-    positive = sample(texts.join(toxic, "doc_id", "left_semi"), n_toxic or 0, max_positive)
-    unlabelled = sample(texts, texts.count(), max_unlabelled) if positive else []
+            yield pd.DataFrame({"toxic": rows["toxic"], "found": [f for f, _ in found], "value": [v for _, v in found]})
+
+    toxic = texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    both = sample(toxic, n_toxic or 0, max_positive, True).unionByName(sample(texts, texts.count(), max_unlabelled, False))
+    schema = "toxic boolean, found array<int>, value array<float>"
+    examples = store(both.mapInPandas(features, schema), "toxicity-examples")
+
+    n_texts = dict(examples.groupBy("toxic").count().collect())
+    held = examples.select("toxic", F.explode("found").alias("feature")).groupBy("toxic", "feature").count().toPandas()
+    counts = np.zeros((2, N_FEATURES))
+    counts[held["toxic"].astype(int), held["feature"]] = held["count"]
+    kept = telling_features(counts[1], counts[0], n_texts.get(True, 0), n_texts.get(False, 0))
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            parts = [(f[kept[f]], v[kept[f]]) for f, v in zip(rows["found"], rows["value"])]
+            yield pd.DataFrame({"toxic": rows["toxic"], "found": [f for f, _ in parts], "value": [v for _, v in parts]})
+
+    texts_of: dict[bool, list] = {True: [], False: []}
+    for row in examples.mapInPandas(reduce, schema).toPandas().itertuples():
+        texts_of[row.toxic].append((np.asarray(row.found, np.int32), np.asarray(row.value, np.float32)))
     prior = min(0.9, max(0.001, (n_toxic or 0) / max(1, n_known)))
-    return train(positive, unlabelled, prior, seed=seed)
+    return train(texts_of[True], texts_of[False], prior, seed=seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
