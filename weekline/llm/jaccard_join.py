@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +64,20 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle_words: in
     """
     percent = round(100 * threshold)
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            out = []
-            for text in rows["text"]:
-                shingles = shingle_set(text, shingle_words)
-                found = len(shingles) > 0
-                out.append((len(shingles), set_id(shingles) if found else None, prefix_keys(shingles) if found else None))
-            sketches = pd.DataFrame(out, columns=["n_shingles", "node", "keys"]).astype({"node": "Int64"})
-            yield sketches.assign(doc_id=rows["doc_id"].to_numpy())
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, nodes, keys = [], [], []
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py(), shingle_words)
+                sizes.append(len(shingles))
+                nodes.append(set_id(shingles) if len(shingles) else None)
+                keys.append(prefix_keys(shingles) if len(shingles) else None)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            names = ["doc_id", "n_shingles", "node", "keys"]
+            yield pa.record_batch([*columns, pa.array(keys, pa.list_(pa.int64()))], names=names)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = store(texts.mapInPandas(sketch, "doc_id long, n_shingles long, node long, keys array<long>"), "sketches")
+    sketches = store(texts.mapInArrow(sketch, "doc_id long, n_shingles long, node long, keys array<long>"), "sketches")
     classes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_doc"))
     named = sketches.where("node IS NOT NULL").join(
         classes, (sketches["node"] == classes["node"]) & sketches["doc_id"].eqNullSafe(classes["first_doc"]), "left_semi"

@@ -89,12 +89,12 @@ def _let(value: Column, body) -> Column:
 
 def rules(text: Column, words_: Column) -> list[Rule]:
     """Rules that junk breaks and prose keeps, whatever its language."""
-    n_words, n_chars = F.size(words_), F.length(text)
-    upper = F.regexp_count(text, F.lit(r"\p{Lu}"))
+    n_words = F.size(words_)
+    capitals, small = (F.regexp_count(text, F.lit(kind)) for kind in (r"\p{Lu}", r"\p{Ll}"))
     bullets = F.size(F.filter(words_, lambda w: w.isin("|", "-", "*", "•", "·")))
     return [
         Rule("symbols", 10 * n_symbols(text) > n_words * 3),
-        Rule("capitals", 2 * upper > n_chars),
+        Rule("capitals", capitals > small),
         Rule("separators", 10 * bullets > n_words * 3),
         Rule("word_length", (word_chars(words_) > 15 * n_words) | (word_chars(words_) < 2 * n_words)),
         Rule("few_distinct_words", 10 * F.size(F.array_distinct(words_)) < n_words),

@@ -69,10 +69,11 @@ def write_warc(pages: DataFrame, folder: str, compressed: bool = True) -> DataFr
     )
     this = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "copy")
     first = records.groupBy("sha1").agg(F.min(this).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    refers_to = F.when(F.col("first") != this, F.col("first.page_id"))
+    refers_to = F.coalesce(F.col("first") != this, F.lit(False))
     ready = records.join(first, "sha1", "left").select(
-        "page_id", "copy", "url", "sha1", F.length("payload").alias("payload_bytes"), refers_to.alias("refers_to"),
-        F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
+        F.col("page_id").cast("string"), "copy", "url", "sha1", F.length("payload").alias("payload_bytes"),
+        F.when(refers_to, F.coalesce(F.col("first.page_id").cast("string"), F.lit("None"))).alias("refers_to"),
+        F.when(~refers_to, F.col("payload")).alias("payload"),
     )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +82,7 @@ def write_warc(pages: DataFrame, folder: str, compressed: bool = True) -> DataFr
             if file is None and len(rows):
                 path = attempt_path(folder, ".warc.gz" if compressed else ".warc")
                 file = create_file(path)
-            for row in rows.astype({"page_id": "Int64", "refers_to": "Int64"}).astype(object).where(rows.notna(), None).itertuples():
+            for row in rows.astype(object).where(rows.notna(), None).itertuples():
                 record = _record(row, date)
                 file.write(gzip.compress(record, 5, mtime=0) if compressed else record)
         if file is not None:
@@ -180,8 +181,12 @@ def read_warc(archives: DataFrame, block_bytes: int = 32 << 20) -> DataFrame:
         onward = jumps.select("path", F.col("start").alias("next"), F.col("next").alias("after"))
         jumps = store(jumps.join(onward, ["path", "next"]).select("path", "start", F.col("after").alias("next")), "record-jumps")
 
+    names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
+
+    def frame(held: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(held, columns=names, dtype=object).astype({n: "Int64" for n in ("page_id", "payload_bytes", "refers_to")})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
         for rows in batches:
             for path, offset in zip(rows["path"], rows["start"]):
                 archive, end, held, size = _Archive(path), (offset // block_bytes + 1) * block_bytes, [], 0
@@ -190,9 +195,9 @@ def read_warc(archives: DataFrame, block_bytes: int = 32 << 20) -> DataFrame:
                     held.append(_page(record))
                     size += len(record)
                     if size > 1 << 24:
-                        yield pd.DataFrame(held, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield frame(held)
                         held, size = [], 0
-                yield pd.DataFrame(held, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield frame(held)
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return entries.repartition(n_tasks, "path", "start").mapInPandas(read, schema)
