@@ -28,6 +28,8 @@ def test_strip_unicode_removes_padding_only(spark):
         ("Pop. Density (per sq. mi.)", "pop_density_per_sq_mi"),
         ("Coastline (coast/area ratio)", "coastline_coastarea_ratio"),
         ("Country", "country"),
+        ("\u00a0Birth\trate\u00a0(2020) ", "birth_rate_2020"),
+        ("net__migration", "net__migration"),
     ],
 )
 def test_header_names(header, name):

@@ -222,6 +222,15 @@ def test_upsert_finishes_from_staged_copy_after_a_failed_swap(spark, small_dir,
     assert after.where(F.col("weekly_count") == 999).count() == 0
     assert after.where(F.col("weekly_count") == -7).count() == 5
 
+    # The copy is applied once: a later batch stays when the first one runs again.
+    newer = after.where("weekly_count <> -7").limit(1).withColumn("weekly_count", F.lit(-8).cast("bigint"))
+    newer = newer.withColumn(PARTITION, year_partition())
+    newer = spark.createDataFrame(newer.collect(), changes.schema)
+    upsert_partitioned(spark, newer, path, keys, PARTITION, f"{workdir}/stage2")
+    upsert_partitioned(spark, changes, path, keys, PARTITION, stage)
+    counts = dict(read_weekly_table(spark, path).where("weekly_count IN (-7, -8)").groupBy("weekly_count").count().collect())
+    assert counts == {-7: 5, -8: 1}
+
 
 def test_jdbc_scan_of_empty_table_and_explicit_bounds(spark, small_dir):
     # Derby runs inside this JVM, so the test needs a single-process session.

@@ -120,3 +120,17 @@ def test_change_rules(spark):
     assert literal == {("B", "cases"), ("E", "cases")}
     merged = {(r["k"], r["ind"]): r["v"] for r in merge_upsert(stored, batch.select(*stored.columns), keys).collect()}
     assert merged[("D", "cases")] == 1 and merged[("A", "cases")] == 6 and len(merged) == 6
+
+
+def test_repeated_sheet_rows_repeat_in_the_view(spark, workdir):
+    from weekline.plans.audits import duplicate_view_rows
+    from weekline.sources.sheets import COUNTRY_COLUMNS
+
+    # One country twice, apart from white space, with two stored weeks; one other country once.
+    rows = [[name, *["1"] * (len(COUNTRY_COLUMNS) - 1)] for name in ("A", "A ", "B")]
+    spark.createDataFrame(rows, COUNTRY_COLUMNS).write.parquet(f"{workdir}/country_sheet.parquet")
+    facts = [("A", 5, "2024-01", "cases"), ("A", None, "2024-02", "cases"), ("B", 1, "2024-01", "cases"), ("A", 1, "2024-01", "deaths")]
+    schema = "country string, cumulative_count long, year_week string, indicator string"
+    spark.createDataFrame(facts, schema).write.parquet(f"{workdir}/weekly_store.parquet")
+    got = {(r["country"], r["year_week"], r["n_rows"]) for r in duplicate_view_rows(spark, workdir).collect()}
+    assert got == {("A", "2024-01", 2), ("A", "2024-02", 2)}

@@ -67,3 +67,12 @@ def test_sample_is_reproducible_and_sized(spark, medium_dir):
     assert rows_a == sorted(map(str, b.collect()))
     assert abs(len(rows_a) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert a.exceptAll(full).count() == 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, medium_dir):
+    setting, rows = "spark.sql.files.maxPartitionBytes", []
+    for size in ("128m", "200k"):
+        spark.conf.set(setting, size)
+        rows.append(sorted(map(str, archive.feed_sample_audit(spark, medium_dir).collect())))
+    spark.conf.unset(setting)
+    assert rows[0] == rows[1]

@@ -141,3 +141,19 @@ def test_incremental_stream_over_json_lines_files(spark, small_dir, workdir):
     write_weekly_table(stored, batch_table)
     expected = refresh_weekly(spark, raw, batch_table, "2024-02-01", f"{workdir}/batch")
     assert _no_dates(out) == _no_dates(expected)
+
+
+def test_late_file_with_an_earlier_name_changes_nothing_newer(spark, workdir):
+    # Feed lines made up for the test.
+    def line(file, number, week, count):
+        body = f'{{"country": "A", "year_week": "{week}", "indicator": "cases", "weekly_count": {count}}}'
+        return (file, number, body)
+
+    schema = "feed_file string, line_no int, body string"
+    table, landing = f"{workdir}/weekly", f"{workdir}/landing"
+    other = spark.createDataFrame([{"country": "B", "year_week": "2024-02", "indicator": "cases"}], feed_stream.ARCHIVE_SCHEMA)
+    write_weekly_table(other.withColumn("updated_at", F.current_date()), table)
+    for batch in ([line("2024-01-20", 1, "2024-02", 20)], [line("2024-01-10", 1, "2024-02", 10), line("2024-01-10", 2, "2024-01", 7)]):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(landing)
+        out = feed_stream.incremental_stream(spark, landing, table, f"{workdir}/state", landing_format="records")
+    assert {r["year_week"]: r["weekly_count"] for r in out.where("country = 'A'").collect()} == {"2024-02": 20, "2024-01": 7}

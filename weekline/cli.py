@@ -1,6 +1,8 @@
 """Command-line runner for the jobs, for spark-submit or a scheduler.
 
-    spark-submit weekline/cli.py list
+    python -m weekline.cli list
+    spark-submit weekline/cli.py load --feed "/landing/*.json" --countries /landing/countries.csv \\
+        --vaccinations /landing/vaccinations.csv --target /data --run-date 2024-01-01
     spark-submit weekline/cli.py run top_rates_among_richest /data/tables --show 10
     spark-submit weekline/cli.py run missing_weeks /data/tables --output /data/reports/missing_weeks
     spark-submit weekline/cli.py refresh --json-lines --lines "/landing/2024/02/01/*.json" \\
@@ -40,6 +42,7 @@ JOBS = {
         audits.check_key_vaccines,
         audits.duplicate_feed_rows,
         audits.duplicate_vaccine_rows,
+        audits.duplicate_view_rows,
         audits.padded_names,
         audits.orphan_feed_countries,
         audits.countries_without_facts,
@@ -114,6 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("tables_dir")
     run.add_argument("--output", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    load = sub.add_parser("load", help="load the first tables from landed files")
+    load.add_argument("--feed", required=True, help="feed documents, each a JSON array of records")
+    load.add_argument("--countries", required=True, help="country sheet, CSV with a header")
+    load.add_argument("--vaccinations", required=True, help="vaccination sheet, CSV with a header")
+    load.add_argument("--target", required=True, help="folder for the tables weekly, countries and vaccinations")
+    load.add_argument("--run-date", required=True)
     ref = sub.add_parser("refresh", help="apply landed raw lines to the stored weekly table")
     ref.add_argument("--lines", required=True, help="landed lines: Parquet (feed_file, line_no, body) or, with --json-lines, JSON-lines files")
     ref.add_argument("--json-lines", action="store_true", help="read --lines as landed JSON-lines text files")
@@ -138,6 +147,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         else:
             df.show(args.show, truncate=False)
         return 0
+    if args.command == "load":
+        view = loads.load_from_files(spark, args.feed, args.countries, args.vaccinations, args.target, args.run_date)
+        print(f"countries joined to cases: {view.count()} rows")
+        return 0
     lines = read_landed_lines(spark, args.lines) if args.json_lines else spark.read.parquet(args.lines)
     table = loads.refresh_weekly(spark, lines, args.table, args.run_date, args.work)
     print(f"stored rows after refresh: {table.count()}")

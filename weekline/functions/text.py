@@ -9,8 +9,6 @@ padded name is.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,14 +65,14 @@ def strip_text(value: str) -> str:
 
 
 def normalize_column_name(name: str) -> str:
-    """Header to column name: drop punctuation, lower-case, trim, spaces to ``_``.
+    """Header to column name: lower-case letters, digits and underscores.
 
-    Runs of spaces are not collapsed, so ``GDP ($ per capita)`` becomes
-    ``gdp__per_capita``.
+    Punctuation goes, white space at the ends goes, and each white-space character
+    within (tabs and no-break spaces too) becomes an underscore of its own, so
+    ``GDP ($ per capita)`` gives ``gdp__per_capita``.
     """
-    name = re.sub(r"[^\w\s]", "", name)
-    name = name.lower().strip()
-    return name.replace(" ", "_")
+    kept = (c for c in name.lower() if c.isalnum() or c in WHITE_SPACE_CHARS or c == "_")
+    return "".join("_" if c in WHITE_SPACE_CHARS else c for c in strip_text("".join(kept)))
 
 
 def normalized_names(names: list[str]) -> list[str]:

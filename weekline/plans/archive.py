@@ -288,8 +288,13 @@ def approx_heavy_reporters(spark: SparkSession, tables_dir: str, share: float =
 def feed_sample_audit(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240101
 ) -> DataFrame:
-    """A reproducible Bernoulli sample of landed feed rows for manual audit."""
-    return read_table(spark, tables_dir, "case_feed").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample of landed feed rows for manual audit.
+
+    Each row is drawn by a hash of its file, its position there and the seed, so the
+    sample does not depend on how files are split over tasks.
+    """
+    drawn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 40))
+    return read_table(spark, tables_dir, "case_feed").where(drawn < int(fraction * (1 << 40)))
 
 
 # ---- the same queries in DuckDB SQL, for tests ----------------------------

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weekline.functions.text import WHITE_SPACE_CLASS, strip_unicode
 from weekline.operators import quality
+from weekline.operators.quality import find_duplicates
 from weekline.plans.common import (
     COUNTRIES_SQL,
     FEED_SQL,
@@ -19,7 +20,8 @@ from weekline.plans.common import (
     stored,
     sql_strip,
 )
-from weekline.sources.sheets import VACCINATION_KEY, country_keys
+from weekline.plans.questions import country_cases_view
+from weekline.sources.sheets import VACCINATION_KEY, clean_country_sheet, country_keys
 from weekline.sources.tables import read_table
 
 FEED_REQUIRED = ("country", "indicator", "year_week")
@@ -45,6 +47,12 @@ def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.find_duplicates(read_table(spark, tables_dir, "case_feed"))
 
 
+def duplicate_view_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of countries joined to cases that repeat across every column, from the sheet as landed."""
+    sheet = clean_country_sheet(read_table(spark, tables_dir, "country_sheet"), collapse=False)
+    return find_duplicates(country_cases_view(sheet, stored(spark, tables_dir)))
+
+
 def duplicate_vaccine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vaccination-sheet rows repeated across all ten columns, with their count."""
     return quality.find_duplicates(read_table(spark, tables_dir, "vaccine_sheet"))

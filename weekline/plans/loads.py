@@ -23,10 +23,11 @@ from weekline.operators.quality import DataQualityError, assert_valid
 from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.common import COUNTRIES_SQL, FEED_KEY, FEED_SQL, INITIAL_RUN_DATE, stored
+from weekline.plans.questions import country_cases_view
 from weekline.sinks.jdbc import write_jdbc
-from weekline.sinks.tables import write_partitioned, write_table
+from weekline.sinks.tables import create_view, write_partitioned, write_table
 from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
-from weekline.sinks.workspace import new_run_dir
+from weekline.sinks.workspace import new_run_dir, path_exists, scratch_root
 from weekline.sources import feed as raw_feed
 from weekline.sources.feed import FEED_FIELDS, VALUE_FIELDS
 from weekline.sources.jdbc import scan_jdbc
@@ -41,6 +42,8 @@ from weekline.sources.tables import read_table
 
 WEEKLY_COLUMNS = FEED_FIELDS + ["updated_at"]
 PARTITION = "year"
+#: A key's lines in the order they apply.
+LINE_ORDER = ["feed_file", "line_no"]
 
 
 def _day(value: str) -> F.Column:
@@ -141,6 +144,29 @@ def enrichment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_vaccinations(spark, read_table(spark, tables_dir, "vaccine_sheet"), path)
 
 
+def load_from_files(
+    spark: SparkSession,
+    feed_paths: str | list[str],
+    countries_path: str,
+    vaccinations_path: str,
+    target_dir: str,
+    run_date: str,
+) -> DataFrame:
+    """First run from landed files: feed documents in JSON, both sheets as CSV with a header.
+
+    Writes the tables ``weekly``, ``countries`` and ``vaccinations`` under ``target_dir``, each
+    after its checks, and publishes countries joined to their cases as the view
+    ``country_cases``. A broken document fails the load.
+    """
+    archive = raw_feed.scan_json(spark, feed_paths, raw_feed.ARCHIVE_SCHEMA)
+    weekly = load_weekly(spark, archive, f"{target_dir}/weekly", run_date)
+    sheet = raw_feed.scan_csv(spark, countries_path, text_only=True)
+    countries_ = load_countries(spark, sheet, f"{target_dir}/countries", run_date)
+    reports = raw_feed.scan_csv(spark, vaccinations_path, raw_feed.VACCINATION_SCHEMA)
+    load_vaccinations(spark, reports, f"{target_dir}/vaccinations")
+    return create_view(country_cases_view(countries_, weekly), "country_cases")
+
+
 # ---- raw feed lines ------------------------------------------------------------
 
 def parse_feed_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,14 +188,23 @@ def raw_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_winners(valid: DataFrame) -> DataFrame:
-    """Per clean key, the valid line with the greatest feed_file, then line_no."""
-    payload = [c for c in FEED_FIELDS if c not in FEED_KEY]
-    return latest_per_key(valid, FEED_KEY, ["feed_file", "line_no"], payload).select(*FEED_FIELDS)
+    """Per clean key, the valid line with the greatest feed_file, then line_no, and these two."""
+    payload = [c for c in FEED_FIELDS if c not in FEED_KEY] + LINE_ORDER
+    return latest_per_key(valid, FEED_KEY, LINE_ORDER, payload).select(*FEED_FIELDS, *LINE_ORDER)
+
+
+def not_outdated(winners: DataFrame, applied: DataFrame) -> DataFrame:
+    """Lines whose key has no later line among those ``applied`` before."""
+    before = applied.select(*FEED_KEY, F.struct(*LINE_ORDER).alias("__before"))
+    later = winners.join(before, FEED_KEY, "left")
+    return later.where(F.col("__before").isNull() | (F.struct(*LINE_ORDER) >= F.col("__before"))).drop("__before")
 
 
 def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "feed_raw")
-    return batch_winners(raw_feed.valid_lines(raw_feed.checked_lines(lines), strip_country=True))
+    winners = batch_winners(raw_feed.valid_lines(raw_feed.checked_lines(lines), strip_country=True))
+    scratch_root(spark)  # registers the shared checkpoint folder
+    return winners.select(*FEED_FIELDS).checkpoint()  # the diff reads them several times
 
 
 def changed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,17 +225,24 @@ def refresh_weekly(
     table_path: str,
     run_date: str,
     work_dir: str,
+    applied_path: str | None = None,
 ) -> DataFrame:
     """Validate landed lines, diff them against the stored table and upsert the changes.
 
     Invalid lines go to ``<work_dir>/quarantine`` with their reason. Changed keys
     take the winning line's values stamped ``run_date``; other stored rows stay as
     they are and nothing is deleted, so running it twice gives the same table.
+
+    ``applied_path`` names a table of the last line applied per key. With it, a line
+    that lands after a later one of its key changes nothing, so files may arrive in any
+    order.
     """
     checked = raw_feed.checked_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(raw_feed.rejected_lines(checked), path=f"{work_dir}/quarantine")
         winners = batch_winners(raw_feed.valid_lines(checked, strip_country=True))
+        if applied_path and path_exists(spark, applied_path):
+            winners = not_outdated(winners, spark.read.parquet(applied_path))
         winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         assert_valid(winners, FEED_KEY)
         # Only the years the batch touches are read from the stored table.
@@ -208,12 +250,15 @@ def refresh_weekly(
         years = touched_partitions(keyed, PARTITION)
         current = partitions_of(spark.read.parquet(table_path), PARTITION, years).select(*WEEKLY_COLUMNS, PARTITION)
         changes = (
-            diff_rows(keyed, current, FEED_KEY + [PARTITION], VALUE_FIELDS)
+            diff_rows(keyed.drop(*LINE_ORDER), current, FEED_KEY + [PARTITION], VALUE_FIELDS)
             .drop("change")
             .withColumn("updated_at", _day(run_date))
             .select(*WEEKLY_COLUMNS, PARTITION)
         )
         upsert_partitioned(spark, changes, table_path, FEED_KEY, PARTITION, f"{work_dir}/stage")
+        if applied_path:
+            lines = keyed.select(*FEED_KEY, *LINE_ORDER, PARTITION)
+            upsert_partitioned(spark, lines, applied_path, FEED_KEY, PARTITION, f"{work_dir}/stage-applied")
         winners.unpersist()
     finally:
         checked.unpersist()

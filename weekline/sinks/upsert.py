@@ -11,7 +11,8 @@ The upsert therefore works partition by partition:
 The partition column must derive from the key so that a row never moves. If a
 run fails between the steps, re-running it with the same ``stage_dir`` finds the
 completed staging copy and finishes step 2 from it, so a replay neither loses nor
-doubles rows. One writer at a time is assumed.
+doubles rows. A copy is applied once: one that an earlier run left is then marked, and
+later runs merge their changes anew. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekline.operators.changes import merge_upsert
-from weekline.sinks.workspace import delete_own_path, path_exists
+from weekline.sinks.workspace import create_marker, delete_own_path, path_exists
+
+
+#: Marks a staging copy whose rows are in the table.
+_APPLIED = "_APPLIED"
 
 
 def touched_partitions(changes: DataFrame, partition_col: str) -> list:
@@ -38,8 +43,9 @@ def partitions_of(table: DataFrame, partition_col: str, values: list) -> DataFra
     return table.where(cond)
 
 
-def _stage_complete(spark: SparkSession, stage_dir: str) -> bool:
-    return path_exists(spark, f"{stage_dir}/_SUCCESS")
+def _stage_waits(spark: SparkSession, stage_dir: str) -> bool:
+    """Whether a complete staging copy is there that has not been applied."""
+    return path_exists(spark, f"{stage_dir}/_SUCCESS") and not path_exists(spark, f"{stage_dir}/{_APPLIED}")
 
 
 def upsert_partitioned(
@@ -53,11 +59,11 @@ def upsert_partitioned(
     """Apply ``changes`` (one row per key, table columns) to the table at ``path``.
 
     ``stage_dir`` must be unique to this batch. The staging copy is removed after
-    the swap only when this call wrote it; a copy left by an earlier, failed
-    attempt is used and kept.
+    the swap when this call wrote it; a copy left by an earlier, failed attempt is
+    used once, kept and marked as applied.
     """
     wrote_stage = False
-    if not _stage_complete(spark, stage_dir):
+    if not _stage_waits(spark, stage_dir):
         wrote_stage = True
         # Used twice (touched partitions, then the merge), so computed once.
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,6 +85,8 @@ def upsert_partitioned(
     )
     if wrote_stage:
         delete_own_path(spark, stage_dir)
+    else:
+        create_marker(spark, f"{stage_dir}/{_APPLIED}")
 
 
 def year_partition(year_week_col: str = "year_week") -> F.Column:

@@ -64,6 +64,17 @@ RAW_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Landed archive records: the feed's fields with their file and landing time.
+ARCHIVE_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields + [T.StructField("feed_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
+)
+
+# The daily vaccination sheet, its date as text.
+VACCINATION_SCHEMA = (
+    "iso_code string, continent string, location string, date string, total_vaccinations long, "
+    "people_vaccinated long, people_fully_vaccinated long, total_boosters long, daily_vaccinations long, population long"
+)
+
 # Reasons a raw line is set aside, in the order they are checked.
 REASONS = ("malformed", "missing_key", "bad_week", "bad_type")
 
@@ -85,16 +96,16 @@ def parse_object(body: str | None):
         obj = json.loads(body, parse_constant=_only_nan)
     except (ValueError, RecursionError):
         return None
-    if not isinstance(obj, dict):
-        return None
-    for k, v in obj.items():
-        for s in (k, v):
-            if isinstance(s, str):
-                try:
-                    s.encode("utf-8")
-                except UnicodeEncodeError:
-                    return None
-    return obj
+    return obj if isinstance(obj, dict) else None
+
+
+def _is_storable(text: str) -> bool:
+    """Whether a text can be written as UTF-8; an escaped half of a surrogate pair cannot."""
+    try:
+        text.encode("utf-8")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def _is_int(v) -> bool:
@@ -110,7 +121,7 @@ def classify_line(body: str | None) -> tuple:
     """
     empty = (None,) * len(FEED_FIELDS)
     obj = parse_object(body)
-    if obj is None:
+    if obj is None or not all(_is_storable(v) for v in map(obj.get, FEED_FIELDS) if isinstance(v, str)):
         return ("malformed",) + empty
     for k in KEY_FIELDS:
         if not isinstance(obj.get(k), str):
@@ -182,13 +193,17 @@ def _field_kinds(body: pd.Series) -> pd.Series:
     out = []
     for b in body:
         obj = parse_object(b)
-        out.append(None if obj is None else [(k, json_kind(v)) for k, v in obj.items()])
+        out.append(None if obj is None else [(k.encode("utf-8", "replace").decode(), json_kind(v)) for k, v in obj.items()])
     return pd.Series(out, dtype=object)
 
 
 def checked_lines(raw: DataFrame, body_col: str = "body") -> DataFrame:
-    """Raw lines plus a ``check`` struct: reason (null when valid) and the parsed fields."""
-    return raw.withColumn("check", _check_lines(F.col(body_col)))
+    """Raw lines plus a ``check`` struct: reason (null when valid) and the parsed fields.
+
+    The check counts as non-deterministic, so filters on its result stay above it and
+    each line is parsed once.
+    """
+    return raw.withColumn("check", _check_lines.asNondeterministic()(F.col(body_col)))
 
 
 def valid_lines(checked: DataFrame, strip_country: bool = False) -> DataFrame:
@@ -276,12 +291,13 @@ def scan_json(
 
     A multi-line document is not splittable, so parallelism comes from the number
     of files; JSON Lines files (``multi_line=False``) split freely. The schema is
-    declared, never inferred, so a new file cannot change column types.
+    declared, never inferred, so a new file cannot change column types. A broken
+    document fails the read.
     """
     return (
         spark.read.schema(schema)
         .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .json(paths)
     )
 
@@ -289,18 +305,20 @@ def scan_json(
 def scan_csv(
     spark: SparkSession,
     paths: str | list[str],
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     null_tokens: tuple[str, ...] = (),
+    text_only: bool = False,
 ) -> DataFrame:
-    """Read a CSV with a header. Types come from ``schema`` or, if omitted, inference.
+    """Read a CSV with a header. Types come from ``schema`` or, if omitted, inference;
+    ``text_only`` reads every cell as text.
 
     Doubled quotes inside quoted cells are unescaped. Text listed in
     ``null_tokens`` (for example ``NA``) is read as null; by default none is,
     because ``NA`` can be a real code.
     """
     reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(paths)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", not text_only)
+    df = reader.option("multiLine", True).option("mode", "FAILFAST").csv(paths)
     text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     for token in null_tokens if text_columns else ():
         df = df.replace(token, None, subset=text_columns)

@@ -19,7 +19,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weekline.functions.numbers import nan_to_null
 from weekline.functions.text import strip_unicode
@@ -29,30 +28,10 @@ from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
 from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import path_exists
-from weekline.sources.feed import FEED_FIELDS, RAW_LINE_SCHEMA, lines_of_files
+from weekline.sources.feed import ARCHIVE_SCHEMA, FEED_FIELDS, RAW_LINE_SCHEMA, lines_of_files
 
 FEED_KEY = ["country", "year_week", "indicator"]
 
-# Schema of landed archive records (the case feed with its file and landing time).
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("country_code", T.StringType()),
-        T.StructField("continent", T.StringType()),
-        T.StructField("population", T.LongType()),
-        T.StructField("indicator", T.StringType()),
-        T.StructField("year_week", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("weekly_count", T.LongType()),
-        T.StructField("cumulative_count", T.LongType()),
-        T.StructField("rate_14_day", T.DoubleType()),
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-
-
 def _run(
     stream: DataFrame,
     handler,
@@ -90,8 +69,9 @@ def incremental_stream(
 
     Landed files are JSON-lines text (``landing_format="lines"``; the line number
     comes from the file, ``feed_file`` is the path relative to ``base_path``) or
-    Parquet records of (feed_file, line_no, body) (``"records"``). They are taken
-    in arrival order. Each micro-batch goes through the daily refresh: invalid lines
+    Parquet records of (feed_file, line_no, body) (``"records"``), which split over
+    tasks. Files may arrive in any order: the last line applied per key is kept under
+    ``<state_dir>/applied``, and an earlier one that lands later changes nothing. Each micro-batch goes through the daily refresh: invalid lines
     are quarantined under ``<state_dir>/batches/<id>``, the rest are diffed and
     upserted, changed rows stamped with the batch's run date (today, UTC, unless
     ``run_date`` is given). Returns the table after the stream stops.
@@ -116,7 +96,12 @@ def incremental_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_weekly(
-            batch.sparkSession, batch, table_path, run_date or _today_utc(), f"{state_dir}/batches/{batch_id}"
+            batch.sparkSession,
+            batch,
+            table_path,
+            run_date or _today_utc(),
+            f"{state_dir}/batches/{batch_id}",
+            f"{state_dir}/applied",
         )
 
     _run(lines, apply, f"{state_dir}/checkpoint", processing_time, None)
