@@ -27,11 +27,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays."""
-    groups = jaccard_join.similar_documents(docs)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of each group of near copies one document stays.
+
+    A row is known by a hash of its id and text here, so documents without an id, or with
+    an id that another text also has, are judged by their texts like all others.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(copies, "__row", "left_anti").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Some tokenizers drop white space and ignore case, so that a text's ids are those of
 its words, one after another. Words repeat far more often than texts do; for such a
 tokenizer each word is encoded once and remembered. Whether a file allows this is
-tried out when it is loaded; any other tokenizer encodes every text as a whole.
+tried out when it is loaded; any other tokenizer encodes every text as a whole. So are
+texts that spell out an added token such as an end mark, for which case does matter.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 import struct
 from functools import lru_cache
 
-from weekline.llm.words import split_words
+from weekline.llm.words import LOWER_ASCII, split_words
 
 _PROBE = "The end,\n\tof ALL 1984 it's (so) naïve."
 
@@ -48,12 +49,18 @@ class TextEncoder:
         self._words = _WordIds(self._tokenizer, max_words)
         self.vocab_size = self._tokenizer.get_vocab_size()
         self.by_word = self._whole(_PROBE) == self._joined(_PROBE)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode().translate(LOWER_ASCII) for token in added]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text without special tokens; a null text has none."""
         if not text:
             return b""
-        return self._joined(text) if self.by_word else self._whole(text)
+        return self._joined(text) if self.by_word and not self._spells_added_token(text) else self._whole(text)
+
+    def _spells_added_token(self, text: str) -> bool:
+        lowered = text.encode("utf-8", "replace").translate(LOWER_ASCII)
+        return any(token in lowered for token in self._added)
 
     def _whole(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
