@@ -1,9 +1,10 @@
 """Analyses of the landed feed archive: snapshots, revisions, delays and drift.
 
 Every feed record is a snapshot of one key (clean country, year_week, indicator).
-A key receives a handful of snapshots (first publication, revisions, re-sends),
-so windows partitioned by the key are small whatever the size of the archive;
-picks of one snapshot per key are aggregates that combine on the map side.
+Most keys receive a handful of snapshots (first publication, revisions, re-sends), but
+some are re-sent all the time and grow with the archive. Windows over snapshots therefore
+hold one landing day of a key, and windows over a whole key one row per day; picks of one
+snapshot per key are aggregates that combine on the map side.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SNAPSHOT_ORDER = [
 FIGURES = ["weekly_count", "cumulative_count", "rate_14_day"]
 AS_OF = dt.datetime(2022, 6, 30, tzinfo=dt.timezone.utc)
 LATE_AFTER_DAYS = 56
+#: Stands for the day of snapshots without a landing time, which come first.
+NO_DAY = -(1 << 31)
 
 
 def latest_snapshots(archive: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -50,40 +53,65 @@ def as_of_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     return latest.select(*FEED_KEY, *FIGURES, "landed_at", "feed_file")
 
 
-def _snapshot_window(extra: list[str] | None = None) -> Window:
-    order = ["landed_at", "feed_file"] + (extra if extra is not None else FIGURES)
-    return Window.partitionBy(*FEED_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+def _beside_previous(archive: DataFrame, figures: list[str]) -> DataFrame:
+    """Every snapshot with its landing day (``__day``) and the ``figures`` of its key's
+    snapshot before it (struct ``previous``, null for a key's first).
 
+    Snapshots are ordered by landed_at, feed_file, then the figures, nulls first. Each day
+    of a key opens with the last snapshot of the key's day before, so no window needs more
+    than a day.
+    """
+    order = ["landed_at", "feed_file", *figures]
+    day = F.coalesce(F.unix_date(utc_date(F.col("landed_at"))), F.lit(NO_DAY))
+    dated = archive.select(*FEED_KEY, *order, day.alias("__day"), F.lit(False).alias("__opening"))
+    last = dated.groupBy(*FEED_KEY, "__day").agg(F.max(F.struct(*order)).alias("last"))
+    next_day = F.lead("__day").over(Window.partitionBy(*FEED_KEY).orderBy("__day"))
+    openings = last.select(*FEED_KEY, "last.*", next_day.alias("__day"), F.lit(True).alias("__opening"))
+    in_day = Window.partitionBy(*FEED_KEY, "__day").orderBy(
+        F.col("__opening").desc(), *[F.col(c).asc_nulls_first() for c in order]
+    )
+    both = dated.unionByName(openings.where("__day IS NOT NULL"))
+    return both.withColumn("previous", F.lag(F.struct(*figures)).over(in_day)).where(~F.col("__opening")).drop("__opening")
 
-def _collapse_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per distinct snapshot with its number of copies (``__copies``).
 
-    Copies sit next to each other in snapshot order and never start a version or
-    a revision, so collapsing them first (a partial aggregate, combined on the map
-    side) keeps the answers and keeps a key sent a million times from filling one
-    window task.
-    """
-    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+def _unchanged(figures: list[str]) -> Column:
+    """Whether a snapshot repeats the figures of the one before; false for a key's first."""
+    return F.struct(*figures).eqNullSafe(F.col("previous"))
 
 
 def snapshot_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every weekly figure, with when each version became and stopped being current.
 
     Consecutive snapshots with equal figures form one version; a value that comes
-    back later starts a new version.
+    back later starts a new version. Versions are numbered within a landing day, after
+    the number of versions that the key had before that day.
     """
-    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, *FIGURES, "landed_at", "feed_file"])
-    w = _snapshot_window()
-    prev = [F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES]
-    marked = f.select("*", F.row_number().over(w).alias("__n"), *prev)
-    starts = marked.where((F.col("__n") == 1) | differs_null_safe(FIGURES, "", "__p_"))
-    w2 = Window.partitionBy(*FEED_KEY).orderBy("__n")
-    return starts.select(
+    starts = _beside_previous(feed(spark, tables_dir), FIGURES).where(~_unchanged(FIGURES)).drop("previous")
+    days = starts.groupBy(*FEED_KEY, "__day").agg(F.count("*").alias("n"), F.min("landed_at").alias("first_landed"))
+    by_day = Window.partitionBy(*FEED_KEY).orderBy("__day")
+    heads = days.select(
         *FEED_KEY,
-        F.row_number().over(w2).cast("int").alias("version"),
-        *FIGURES,
-        F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(w2).alias("valid_to"),
+        "__day",
+        F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.lead("first_landed").over(by_day).alias("__next_landed"),
+    )
+    whole_day = Window.partitionBy(*FEED_KEY, "__day")
+    in_day = whole_day.orderBy(
+        F.col("__before").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ["landed_at", "feed_file", *FIGURES]]
+    )
+    is_last = F.lead(F.lit(True)).over(in_day).isNull()
+    return (
+        starts.unionByName(heads, allowMissingColumns=True)
+        .select(
+            *FEED_KEY,
+            (F.max("__before").over(whole_day) + F.row_number().over(in_day) - 1).cast("int").alias("version"),
+            *FIGURES,
+            F.col("landed_at").alias("valid_from"),
+            F.when(is_last, F.max("__next_landed").over(whole_day)).otherwise(F.lead("landed_at").over(in_day)).alias("valid_to"),
+            "__before",
+        )
+        .where("__before IS NULL")
+        .drop("__before")
     )
 
 
@@ -140,26 +168,18 @@ def reporting_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_revisions(spark: SparkSession, tables_dir: str, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Snapshots changing a weekly count more than ``after_days`` days after the week ended.
 
-    A watermarked stream would have dropped exactly these rows. Copies of a
-    snapshot are collapsed first: only the first copy can differ from its
-    predecessor.
+    A watermarked stream would have dropped exactly these rows.
     """
-    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, "weekly_count", "landed_at", "feed_file"])
-    w = _snapshot_window(["weekly_count"])
-    with_prev = f.select(
-        "*",
-        F.row_number().over(w).alias("__n"),
-        F.lag("weekly_count").over(w).alias("previous_count"),
-        _days_after_week(F.col("landed_at")).alias("days_late"),
-    )
-    changed = ~F.col("weekly_count").eqNullSafe(F.col("previous_count"))
-    return with_prev.where((F.col("__n") > 1) & changed & (F.col("days_late") > after_days)).select(
+    snapshots = _beside_previous(feed(spark, tables_dir), ["weekly_count"])
+    days_late = _days_after_week(F.col("landed_at"))
+    revised = F.col("previous").isNotNull() & ~_unchanged(["weekly_count"])
+    return snapshots.where(revised & (days_late > after_days)).select(
         *FEED_KEY,
-        "previous_count",
+        F.col("previous.weekly_count").alias("previous_count"),
         "weekly_count",
         "landed_at",
         "feed_file",
-        F.col("days_late").cast("int").alias("days_late"),
+        days_late.cast("int").alias("days_late"),
     )
 
 
@@ -175,20 +195,15 @@ def revision_lag_by_week_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     Guides how long a stream must keep accepting revisions before a watermark
     would lose them.
     """
-    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, "weekly_count", "landed_at", "feed_file"])
-    w = _snapshot_window(["weekly_count"])
-    rows = f.select(
-        "weekly_count",
-        F.row_number().over(w).alias("__n"),
-        F.lag("weekly_count").over(w).alias("__prev"),
-        F.floor(_days_after_week(F.col("landed_at")) / 7).alias("__weeks"),
+    snapshots = _beside_previous(feed(spark, tables_dir), ["weekly_count"])
+    revised = snapshots.where(F.col("previous").isNotNull() & ~_unchanged(["weekly_count"])).withColumn(
+        "__weeks", F.floor(_days_after_week(F.col("landed_at")) / 7)
     )
-    revised = rows.where((F.col("__n") > 1) & ~F.col("weekly_count").eqNullSafe(F.col("__prev")))
     bucket = F.when(F.col("__weeks") < 0, F.lit("before week end"))
     for upper, label in LAG_BUCKETS:
         bucket = bucket.when(F.col("__weeks") <= upper, F.lit(label))
     bucket = bucket.when(F.col("__weeks").isNotNull(), F.lit(LAG_OVER))
-    change = F.abs(F.col("weekly_count") - F.col("__prev"))
+    change = F.abs(F.col("weekly_count") - F.col("previous.weekly_count"))
     return revised.groupBy(bucket.alias("age_bucket")).agg(
         F.count(F.lit(1)).alias("n_revisions"),
         F.avg(change).alias("mean_abs_change"),
@@ -230,21 +245,9 @@ def resend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     Snapshots of a key are ordered by landed_at, feed_file, then the figures; a
     re-send has the same weekly count, cumulative count and rate (nulls equal) as
     the snapshot before it. A high share means the feed mostly re-sends old weeks.
-    Copies are collapsed first: all but the first copy of a snapshot are re-sends.
     """
-    f = _collapse_copies(feed(spark, tables_dir), [*FEED_KEY, *FIGURES, "landed_at", "feed_file"])
-    w = _snapshot_window()
-    prev = f.select(
-        "feed_file",
-        "__copies",
-        F.row_number().over(w).alias("__n"),
-        *[F.col(c) for c in FIGURES],
-        *[F.lag(c).over(w).alias(f"__p_{c}") for c in FIGURES],
-    )
-    first_is_resend = (F.col("__n") > 1) & ~differs_null_safe(FIGURES, "", "__p_")
-    resends = F.col("__copies") - 1 + F.when(first_is_resend, 1).otherwise(0)
-    per_file = prev.groupBy("feed_file").agg(
-        F.sum("__copies").cast("bigint").alias("n_rows"), F.sum(resends).cast("bigint").alias("n_resends")
+    per_file = _beside_previous(feed(spark, tables_dir), FIGURES).groupBy("feed_file").agg(
+        F.count("*").alias("n_rows"), F.count_if(_unchanged(FIGURES)).alias("n_resends")
     )
     return per_file.withColumn("resend_share", F.col("n_resends") / F.col("n_rows"))
 

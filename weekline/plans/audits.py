@@ -82,7 +82,7 @@ def orphan_feed_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def countries_without_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheet countries with no stored ``cases`` row; the view shows them with null measures."""
     dim = countries(spark, tables_dir).select("country", "region").distinct()
-    facts = stored(spark, tables_dir).where(F.col("indicator") == "cases").select("country")
+    facts = stored(spark, tables_dir).where(F.col("indicator") == "cases").select("country").distinct()
     return dim.join(facts, "country", "left_anti")
 
 

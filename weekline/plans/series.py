@@ -87,11 +87,14 @@ def first_week_over_threshold(spark: SparkSession, tables_dir: str, threshold: f
 
 
 def continent_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly totals of counts per continent and indicator; a null continent is its own group."""
+    """Weekly totals of counts per continent and indicator; a null continent is its own group.
+
+    The store holds a country once per week and indicator, so its rows count countries.
+    """
     s = stored(spark, tables_dir)
     return s.groupBy("continent", "year_week", "indicator").agg(
         F.sum("weekly_count").alias("total_count"),
-        F.count_distinct(F.when(F.col("weekly_count").isNotNull(), F.col("country"))).alias("n_countries"),
+        F.count(F.when(F.col("weekly_count").isNotNull(), F.col("country"))).alias("n_countries"),
         F.sum("cumulative_count").alias("total_cumulative"),
     )
 
@@ -203,7 +206,7 @@ def country_week_completeness(spark: SparkSession, tables_dir: str) -> DataFrame
         F.min("year_week").alias("first_week"),
         F.max("year_week").alias("last_week"),
         (F.max("__w") - F.min("__w") + 1).cast("bigint").alias("weeks_spanned"),
-        F.count_distinct("__w").alias("weeks_stored"),
+        F.count("__w").alias("weeks_stored"),
     )
     return agg.withColumn("completeness", ratio("weeks_stored", "weeks_spanned"))
 
