@@ -165,3 +165,27 @@ def test_toxicity_without_examples_is_zero(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, none)).collect()
     assert all(r["toxicity"] < 1e-9 for r in scores)
+
+
+@pytest.mark.parametrize("n_toxic", [1, 2])
+def test_few_toxic_examples_leave_clean_texts_clean(spark, n_toxic):
+    # The insult is a made-up word.
+    docs = table(spark, [prose(i, 60, 300) + " blarg" * (i < n_toxic) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i < n_toxic)) for i in range(200)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    assert scored.where(f"toxicity >= 0.5 AND doc_id >= {n_toxic}").count() == 0
+
+
+def test_rare_toxic_texts_are_found_outside_the_sample(spark):
+    # The insults are made-up words; only 6 texts of 3,000 have them.
+    toxic = set(range(0, 3000, 500))
+    docs = table(spark, [prose(i, 40, 300) + " blarg snorf gruzzle" * (i in toxic) for i in range(3000)])
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(3000)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, max_unlabelled=300))
+    assert {r["doc_id"] for r in scored.where("toxicity >= 0.5").collect()} == toxic
+
+
+def test_toxicity_threshold_keeps_equal_scores_together():
+    assert 1.0 < toxicity.threshold([(5.0, 5.1, 3), (0.9, 1.0, 4000)], 4) < 5.0
+    assert toxicity.threshold([(0.9, 1.0, 4000)], 4) > 1.0
+    assert 0 < toxicity.threshold([(0.9, 1.0, 2)], 40) < 0.9

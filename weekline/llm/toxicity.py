@@ -6,18 +6,20 @@ unlabelled text stands for a mixture of both classes, the toxic share (the class
 is subtracted from its risk, and a batch whose corrected risk falls below zero, a sign of
 overfitting, is unlearned. Features are a text's distinct words and the shares of words with equal first
 letters, so that other forms of a known word count too; training keeps those that stand
-out most among the toxic texts. The threshold lies in the widest gap between scores near the
-class prior's share of the unlabelled texts.
+out most among the toxic texts. The threshold lies in the widest gap between the scores of
+all texts near the class prior's share of them, and always above the score of a text
+without any known word.
 
 Training takes a bounded sample (``max_positive``, ``max_unlabelled``) to the Spark driver;
-scoring reads every whole text. A null or empty text gets the score of a text without any
-known word. Labels are joined by id for training alone and never enter a score.
-Without a confirmed example every score is 0.
+the threshold and the scores come from every whole text. A null or empty text gets the score
+of a text without any known word. Labels are joined by id for training alone and never enter
+a score. A word is known once three confirmed examples have it; without such a word every
+score is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -35,29 +37,47 @@ _WORDS = N_FEATURES // 2
 PREFIXES = (4, 5, 6, 7, 8)
 _EDGES = b".,;:!?\"'()[]|*#$%&<>"
 
+#: Steps per unit in which scores are counted to set the threshold.
+STEPS = 100
+_NONE = np.empty(0, np.int32)
+
 
 class _WordFeatures(dict):
-    """Feature numbers of a word: its own and those of its first bytes."""
+    """Feature numbers of a word: its own and those of its first bytes; of these the ``kept`` ones.
+
+    Words without any are remembered apart: they are most, and a set passes over them fast.
+    """
+
+    def __init__(self, kept: set[int] | None = None):
+        self.kept, self.without = kept, set()
 
     def __missing__(self, word: bytes) -> np.ndarray:
         bare = word.strip(_EDGES)
         starts = [_WORDS + crc32(bare[:n]) % _WORDS for n in PREFIXES if len(bare) >= n]
-        if len(self) >= 300_000:
+        numbers = [crc32(bare) % _WORDS, *starts] if bare else []
+        if self.kept is not None:
+            numbers = [n for n in numbers if n in self.kept]
+        if len(self) + len(self.without) >= 300_000:
             self.clear()
-        self[word] = np.array([crc32(bare) % _WORDS, *starts] if bare else [], np.int32)
+            self.without.clear()
+        if not numbers:
+            self.without.add(word)
+            return _NONE
+        self[word] = np.array(numbers, np.int32)
         return self[word]
 
 
 _FEATURES = _WordFeatures()
 
 
-def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def text_features(text: str | None, features: _WordFeatures = _FEATURES) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text, sorted, and their values: 1 for words, and for word
     beginnings the logarithm of their share."""
     words = set(split_words(text))
-    if not words:
+    of_words = [found for w in words - features.without if len(found := features[w])]
+    if not of_words:
         return np.empty(0, np.int32), np.empty(0, np.float32)
-    found, count = np.unique(np.concatenate([_FEATURES[w] for w in words]), return_counts=True)
+    found, count = np.unique(np.concatenate(of_words), return_counts=True)
     share = np.log1p(100 * count / max(20, len(words)))
     return found, np.where(found < _WORDS, 1, share).astype(np.float32)
 
@@ -77,23 +97,30 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def __post_init__(self):
+        self._features = _WordFeatures(set(np.flatnonzero(self.weights).tolist()))
+
+    def margin(self, text: str | None) -> float:
+        """What the known words of a text add up to; 0 without any."""
+        found, value = text_features(text, self._features)
+        return float(self.weights[found] @ value)
+
     def score(self, text: str | None) -> float:
-        found, value = text_features(text)
-        return _sigmoid(float(self.weights[found] @ value) + self.bias)
+        return _sigmoid(self.margin(text) + self.bias)
 
 
 def _sigmoid(margin):
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def train(positive: list, unlabelled: list, prior: float, epochs: int = 20, batch: int = 256, seed: int = 0) -> ToxicityModel:
-    """Fit a model to the features of confirmed toxic and of unlabelled texts.
+def train(positive: list, unlabelled: list, prior: float, epochs: int = 20, batch: int = 256, seed: int = 0) -> np.ndarray:
+    """Fit feature weights to the features of confirmed toxic and of unlabelled texts.
 
     The risk is ``prior * loss(positive as toxic) + max(0, loss(unlabelled as clean) -
     prior * loss(positive as clean))`` with the logistic loss, minimised by Adam.
     """
     if not positive or not unlabelled:
-        return ToxicityModel(np.zeros(N_FEATURES, np.float32), -30.0)
+        return np.zeros(N_FEATURES, np.float32)
     random = np.random.default_rng(seed)
     weights, bias = np.zeros(N_FEATURES + 1, np.float32), np.float32(np.log(prior / (1 - prior)))
     weights[-1] = bias
@@ -127,18 +154,26 @@ def train(positive: list, unlabelled: list, prior: float, epochs: int = 20, batc
             mean, square = 0.9 * mean + 0.1 * change, 0.99 * square + 0.01 * change**2
             rate = 0.05 * (1 - epoch / epochs)
             weights -= (rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
-    return ToxicityModel(weights[:-1], -_threshold(np.array([float(weights[f] @ v) for f, v in unlabelled]), prior))
+    return weights[:-1]
 
 
-def _threshold(margins: np.ndarray, prior: float) -> float:
-    """Where to part the unlabelled texts: amid the widest gap near the class prior's share of them."""
-    falling = -np.sort(-margins)
-    low = min(int(0.75 * prior * len(falling)), len(falling) - 1)
-    near = falling[low : int(1.1 * prior * len(falling)) + 2]
-    if len(near) < 2:
-        return float(near[0])
-    widest = int(np.argmax(near[:-1] - near[1:]))
-    return float(near[widest] + near[widest + 1]) / 2
+def threshold(scores: list[tuple[float, float, int]], expected: float) -> float:
+    """Where to part toxic texts from others, given the positive scores of all texts as
+    ranges (lowest, highest, number of texts) and how many toxic ones to expect.
+
+    It lies amid the widest gap that has about the expected number of texts above it. Where
+    equal scores leave no such gap, it takes the one whose number comes nearest, which can
+    be the one above all texts.
+    """
+    falling = sorted(scores, reverse=True)
+    if not falling:
+        return 30.0
+    low, high, n = (np.array(column, float) for column in zip(*falling))
+    upper, lower = np.append(high[0] + 2, low), np.append(high, 0.0)
+    above = np.append(0, np.cumsum(n))
+    near = (above > 0) & (above >= 0.75 * expected) & (above <= 1.1 * expected + 1)
+    chosen = np.argmax(np.where(near, upper - lower, -1)) if near.any() else np.argmin(np.abs(above - expected))
+    return float(upper[chosen] + lower[chosen]) / 2
 
 
 def fit_toxicity(
@@ -152,7 +187,8 @@ def fit_toxicity(
     """Train on documents (doc_id, text) whose ``labels`` (doc_id, toxic) say 1, and on
     unlabelled ones, about ``max_positive`` and ``max_unlabelled`` of them. ``may_train`` is a condition on doc_id that both must meet.
 
-    The class prior is the share of 1 among the labels that may be used.
+    The class prior is the share of 1 among the labels that may be used. The threshold comes
+    from the scores of all documents that meet ``may_train``.
     """
     allowed = F.lit(True) if may_train is None else may_train
     known = labels.where(allowed & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -170,7 +206,8 @@ def fit_toxicity(
             yield pd.DataFrame({"toxic": rows["toxic"], "found": [f for f, _ in found], "value": [v for _, v in found]})
 
     toxic = texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    both = sample(toxic, n_toxic or 0, max_positive, True).unionByName(sample(texts, texts.count(), max_unlabelled, False))
+    n_docs = texts.count()
+    both = sample(toxic, n_toxic or 0, max_positive, True).unionByName(sample(texts, n_docs, max_unlabelled, False))
     schema = "toxic boolean, found array<int>, value array<float>"
     examples = store(both.mapInPandas(features, schema), "toxicity-examples")
 
@@ -188,16 +225,28 @@ def fit_toxicity(
     texts_of: dict[bool, list] = {True: [], False: []}
     for row in examples.mapInPandas(reduce, schema).toPandas().itertuples():
         texts_of[row.toxic].append((np.asarray(row.found, np.int32), np.asarray(row.value, np.float32)))
-    prior = min(0.9, max(0.001, (n_toxic or 0) / max(1, n_known)))
-    return train(texts_of[True], texts_of[False], prior, seed=seed)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1; 0.5 or more means toxic."""
+    share = (n_toxic or 0) / max(1, n_known)
+    weights = train(texts_of[True], texts_of[False], min(0.9, max(0.001, share)), seed=seed)
+    if not weights.any():
+        return ToxicityModel(weights, -30.0)
+    margin = _per_text(texts, ToxicityModel.margin, ToxicityModel(weights, 0.0))
+    steps = texts.select(margin.alias("margin")).groupBy(F.floor(F.col("margin") * STEPS).alias("step"))
+    # Scores below the first step count as those of texts without known words.
+    scores = steps.agg(F.min("margin"), F.max("margin"), F.count("*")).where("step > 0").drop("step").collect()
+    return ToxicityModel(weights, -threshold([tuple(row) for row in scores], share * n_docs))
+
+
+def _per_text(docs: DataFrame, figure: Callable[[ToxicityModel, str | None], float], model: ToxicityModel) -> Column:
+    """A figure that the model gives for column ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 1 MB whatever the corpus
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.score, na_action=None).astype(float)
+    def figures(texts: pd.Series) -> pd.Series:
+        return pd.Series([figure(shared.value, text) for text in texts], dtype=float)
 
-    return docs.withColumn("toxicity", score("text"))
+    return figures("text")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with a column ``toxicity`` from 0 to 1; 0.5 or more means toxic."""
+    return docs.withColumn("toxicity", _per_text(docs, ToxicityModel.score, model))
