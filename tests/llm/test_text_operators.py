@@ -87,6 +87,16 @@ def test_quality_rules_reject_junk_in_any_order(spark, junk):
         assert {r["doc_id"] for r in rows if r["broken"]} == {0}
 
 
+def test_quality_rules_keep_long_prose_and_scripts_without_spaces(spark):
+    chosen = random.Random(1)
+    han = " ".join("".join(chr(0x4E00 + chosen.randrange(5000)) for _ in range(30)) for _ in range(60))
+    docs = table(spark, [prose(1, 60_000), han, "x" * 40 + (" " + "y" * 40) * 60, " ".join(prose(2, 50, 900).split() * 900)])
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == {0, 1}
+    words = docs.withColumn("__words", quality.words(F.col("text")))
+    broken = words.select("doc_id", quality.first_broken(quality.rules(F.col("text"), F.col("__words"))).alias("rule"))
+    assert dict(broken.collect()) == {0: None, 1: None, 2: "word_length", 3: "few_distinct_words"}
+
+
 def test_quality_order_prefers_rules_that_reject(spark):
     docs = spark.range(4000).select(F.lit("a b").alias("text"))
     rules = [quality.Rule("never", F.col("text") == "x"), quality.Rule("always", F.col("text") == "a b")]

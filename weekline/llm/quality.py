@@ -23,6 +23,12 @@ _SPACE = r"[ \t\n\x0B\f\r]+"
 #: Fewest words, and the largest percentage of them in repeated windows.
 SHORTEST, MOST_REPEATED = 50, 50
 
+#: Words among which distinct ones are counted: their share falls with length in any prose.
+STRETCH = 20_000
+
+#: Letters of scripts that do not part words by spaces.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -82,6 +88,14 @@ def n_repeated_words(words_: Column) -> Column:
     return F.when(n_windows < 2, 0).when(repeats, _let(placed, covered)).otherwise(0).cast("long")
 
 
+def n_distinct_words(words_: Column) -> Column:
+    """Distinct words of each stretch of ``STRETCH`` words, added up."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words_), F.lit(1)), F.lit(STRETCH))
+    by_stretch = F.transform(starts, lambda at: F.size(F.array_distinct(F.slice(words_, at, STRETCH))))
+    in_all = F.aggregate(by_stretch, F.lit(0), lambda sum_, n: sum_ + n)
+    return F.when(F.size(words_) <= STRETCH, F.size(F.array_distinct(words_))).otherwise(in_all).cast("long")
+
+
 def _let(value: Column, body) -> Column:
     """``body`` of ``value``, which is evaluated once however often the body names it."""
     return F.transform(F.array(value), body)[0]
@@ -92,12 +106,14 @@ def rules(text: Column, words_: Column) -> list[Rule]:
     n_words = F.size(words_)
     capitals, small = (F.regexp_count(text, F.lit(kind)) for kind in (r"\p{Lu}", r"\p{Ll}"))
     bullets = F.size(F.filter(words_, lambda w: w.isin("|", "-", "*", "•", "·")))
+    odd_length = (word_chars(words_) > 15 * n_words) | (word_chars(words_) < 2 * n_words)
+    spaced = 2 * F.regexp_count(text, F.lit(_UNSPACED)) <= word_chars(words_)
     return [
         Rule("symbols", 10 * n_symbols(text) > n_words * 3),
         Rule("capitals", capitals > small),
         Rule("separators", 10 * bullets > n_words * 3),
-        Rule("word_length", (word_chars(words_) > 15 * n_words) | (word_chars(words_) < 2 * n_words)),
-        Rule("few_distinct_words", 10 * F.size(F.array_distinct(words_)) < n_words),
+        Rule("word_length", odd_length & spaced),
+        Rule("few_distinct_words", 10 * n_distinct_words(words_) < n_words),
         Rule("duplicate_lines", 2 * n_duplicate_lines(text) > F.size(F.split(text, "\n"))),
     ]
 
