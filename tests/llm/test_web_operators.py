@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 from base64 import b32encode
+from types import SimpleNamespace
 
 import pytest
 
@@ -45,6 +46,17 @@ def test_archives_inside_payloads_are_not_read_as_records(workdir, spark):
     assert warc.read_warc(warc.write_warc(pages.limit(0), workdir)).count() == 0
 
 
+def test_damaged_payloads_are_refused():
+    # The damage is made up for this test.
+    text = b"<p>whole</p>"
+    row = SimpleNamespace(page_id="1", copy=0, url="http://h/", payload=text, payload_bytes=len(text), sha1=hashlib.sha1(text).hexdigest(), refers_to=None)
+    record = warc._record(row, "2024-01-01T00:00:00Z")
+    assert warc._page(record)[-1] == text
+    for damaged in (b"<p>whale</p>", b"<p>who"):
+        with pytest.raises(ValueError, match="damaged"):
+            warc._page(record.replace(text, damaged))
+
+
 RULES = [UrlRule("allow", "good.org"), UrlRule("block", "bad.net"), UrlRule("allow", "ok.bad.net", "/en/"), UrlRule("block", "good.org", "/ads")]
 
 

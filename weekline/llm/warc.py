@@ -18,6 +18,7 @@ is the response. An empty table gives no archives.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 import zlib
 from base64 import b32encode
@@ -144,15 +145,19 @@ class _Archive:
 
 
 def _page(record: bytes) -> tuple:
-    """The fields of a page's record."""
+    """The fields of a page's record; a response must hold the payload that its headers tell of."""
     head, _, block = record.partition(_SPLIT)
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     http, _, payload = block.removesuffix(_SPLIT).partition(_SPLIT)
+    n_bytes, digest = int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response":
+        found = len(payload), b32encode(hashlib.sha1(payload).digest()).decode()
+        if found != (n_bytes, digest):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} is damaged: {found} is not {(n_bytes, digest)}")
     page_id = fields["WARC-Record-ID"].split(":")[2]
     refers_to = fields.get("WARC-Refers-To", "<urn:page:None>")[10:-1]
     return (
-        None if page_id == "None" else int(page_id), fields["WARC-Target-URI"], int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"],
+        None if page_id == "None" else int(page_id), fields["WARC-Target-URI"], n_bytes, digest, fields["WARC-Type"],
         None if refers_to == "None" else int(refers_to), payload if fields["WARC-Type"] == "response" else None,
     )
 
