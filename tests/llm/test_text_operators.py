@@ -56,6 +56,15 @@ def test_similar_documents_with_repeated_ids_and_empty_tables(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_a_text_without_an_id_links_its_near_copies(spark):
+    base = prose(1, 150).split()
+    first, bridge, last = (" ".join(base[k * 12 :] + [f"new{i}" for i in range(k * 12)]) for k in range(3))
+    assert same_groups([first, last]) == [0, 1] and same_groups([first, bridge, last]) == [0, 0, 0]
+    docs = spark.createDataFrame([(1, first), (None, bridge), (2, last), (None, prose(2, 90))], "doc_id long, text string")
+    groups = jaccard_join.similar_documents(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (0, 1), (1, 1), (2, 1)]
+
+
 def figures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)

@@ -72,27 +72,26 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle_words: in
                 sizes.append(len(shingles))
                 nodes.append(set_id(shingles) if len(shingles) else None)
                 keys.append(prefix_keys(shingles) if len(shingles) else None)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-            names = ["doc_id", "n_shingles", "node", "keys"]
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            names = ["doc_id", "text_key", "n_shingles", "node", "keys"]
             yield pa.record_batch([*columns, pa.array(keys, pa.list_(pa.int64()))], names=names)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = store(texts.mapInArrow(sketch, "doc_id long, n_shingles long, node long, keys array<long>"), "sketches")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    schema = "doc_id long, text_key long, n_shingles long, node long, keys array<long>"
+    sketches = store(texts.mapInArrow(sketch, schema), "sketches")
     classes = sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_doc"))
     named = sketches.where("node IS NOT NULL").join(
         classes, (sketches["node"] == classes["node"]) & sketches["doc_id"].eqNullSafe(classes["first_doc"]), "left_semi"
     )
-    meeting = named.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), F.struct("doc_id", "node").alias("set"))
+    meeting = named.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), F.struct("doc_id", "node", "text_key").alias("set"))
     first = meeting.groupBy("key").agg(F.min("set").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = meeting.join(first.drop("n"), "key").where("set <> first")
+    pairs = meeting.join(first.drop("n"), "key").where("set.node <> first.node")
     # Key by key, every set beside the earliest one.
     beside = store(pairs.select("key", "set", "first"), "meeting-sets")
-    held = store(
-        texts.join(
-            beside.select("set").union(beside.select("first")).distinct().select("set.doc_id", "set.node"), "doc_id"
-        ),
-        "meeting-texts",
-    )
+    wanted = beside.select("set").union(beside.select("first")).distinct().select("set.*")
+    # Null ids have texts to compare too; the text's hash tells rows of one id apart.
+    same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
+    held = store(texts.join(wanted, same_row).select("node", "text"), "meeting-texts")
 
     members = beside.groupBy(F.col("first.node").alias("family"), F.col("set.node").alias("node")).agg(F.lit(1))
     links = _compare(_beside_first(members), held, percent, shingle_words)
@@ -158,7 +157,7 @@ def _compare(tasks: DataFrame, held: DataFrame, percent: int, shingle_words: int
         for node, text in zip(rows["node"], rows["text"]):
             if node not in found:
                 shingles = shingle_set(text, shingle_words)
-                if set_id(shingles) == node:  # an id that occurs with several texts brings them all
+                if set_id(shingles) == node:  # texts with equal hashes can differ
                     found[node] = shingles
         nodes, sets = np.array(list(found), np.int64), list(found.values())
         first = first_linked(len(sets), *linked_pairs(sets, percent))
