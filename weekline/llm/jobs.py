@@ -17,6 +17,7 @@ from weekline.llm import (
     jaccard_join,
     licenses,
     packing,
+    phrases,
     quality,
     sharding,
     storage,
@@ -82,6 +83,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(read_table(spark, tables_dir, "documents")).drop("text", "lang", "source", "n_chars")
 
 
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that occur most above chance."""
+    return phrases.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle."""
     text = F.coalesce("text", F.lit(""))
