@@ -19,6 +19,7 @@ from weekline.llm import (
     packing,
     phrases,
     quality,
+    repeats,
     sharding,
     storage,
     token_files,
@@ -88,6 +89,15 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.mine_collocations(read_table(spark, tables_dir, "documents"))
 
 
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle."""
     text = F.coalesce("text", F.lit(""))
