@@ -31,8 +31,10 @@ from weekline.llm.storage import attempt_path, create_file, open_file, shuffle_p
 from weekline.llm.words import mix
 from weekline.sinks.workspace import new_run_dir
 
-#: Bytes of text in a round of hashing, in a judging task, and in an index.
-ROUND, JUDGED, INDEXED = 1 << 20, 32 << 20, 8 << 20
+#: Bytes of text in a round of hashing, in a judging task, and in a comparing task.
+ROUND, JUDGED, COMPARED = 1 << 20, 32 << 20, 8 << 20
+#: Indexes that a comparing task builds one after another; small ones stay in the processor's cache.
+INDEXES = 16
 #: Bytes of the substrings that anchors are taken from.
 ANCHOR = 16
 
@@ -42,7 +44,7 @@ _GONE, _COMPARE, _SPLIT = 1, 2, 3
 _NO_ID = np.iinfo(np.int64).max
 
 _MESSAGE = "bucket int, path string, anchors binary, stretches binary, owners binary"
-_PART = "bucket int, path string, starts binary, stops binary, owners binary, text binary"
+_PART = "bucket int, path string, starts binary, stops binary, owners binary, indexes binary, text binary"
 
 
 class Block:
@@ -192,7 +194,14 @@ def _compare(table: pa.Table, size: int) -> pa.Table:
     """Passages of the sent pieces that a piece of an earlier document holds too."""
     starts, stops, owners = (_joined(table[c]) for c in ("starts", "stops", "owners"))
     blocks = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["starts"].to_pylist()])
-    piece, at = shared_windows(_joined(table["text"], np.uint8), stops - starts, owners, size)
+    text, index, ends = _joined(table["text"], np.uint8), _joined(table["indexes"], np.uint8), np.cumsum(stops - starts)
+    found = []
+    for i in range(INDEXES):
+        own = np.flatnonzero(index == i)
+        sizes = (stops - starts)[own]
+        piece, at = shared_windows(_pieces(text, ends[own] - sizes, ends[own]), sizes, owners[own], size)
+        found.append((own[piece], at))
+    piece, at = map(np.concatenate, zip(*found))
     order = np.lexsort((starts[piece] + at, blocks[piece]))
     blocks, at = blocks[piece][order], (starts[piece] + at)[order]
     new = (np.diff(at, prepend=-2) != 1) | (np.diff(blocks, prepend=-1) != 0)
@@ -220,7 +229,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 16 << 20,
     blocks = _write_blocks(docs, block_bytes)
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.sum("n_bytes")).first()
     parts = shuffle_partitions(docs.sparkSession)
-    judges, indexes = (max(parts, math.ceil((n_bytes or 0) / most)) for most in (JUDGED, INDEXED))
+    judges, comparers = (max(parts, math.ceil((n_bytes or 0) / most)) for most in (JUDGED, COMPARED))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
@@ -250,14 +259,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 16 << 20,
         verdict, ids = verdict[block.entry], block.ids[block.docs]
         gone = (verdict == _GONE) | (ids > block.owners[block.entry])
         text = np.frombuffer(block.text, np.uint8)
-        rows = [(-1, path, _binary(block.starts[gone]), _binary(block.stops[gone] + size - 1), b"", b"")]
+        rows = [(-1, path, _binary(block.starts[gone]), _binary(block.stops[gone] + size - 1), b"", b"", b"")]
 
         def pass_on(starts, stops, ids, keys):
-            bucket = (keys % np.uint64(indexes)).astype(np.int64)
+            bucket = (keys % np.uint64(comparers)).astype(np.int64)
+            index = (keys // np.uint64(comparers) % np.uint64(INDEXES)).astype(np.uint8)
             order = np.argsort(bucket, kind="stable")
             for s in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(s):
-                    rows.append((int(bucket[s[0]]), path, *map(_binary, (starts[s], stops[s], ids[s], _pieces(text, starts[s], stops[s])))))
+                    rows.append((int(bucket[s[0]]), path, *map(_binary, (starts[s], stops[s], ids[s], index[s], _pieces(text, starts[s], stops[s])))))
 
         close = np.flatnonzero(~gone & (verdict == _COMPARE))
         pass_on(block.starts[close], block.stops[close] + size - 1, ids[close], mix(block.anchors[block.entry[close]]))
@@ -271,15 +281,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 16 << 20,
         least = np.full(len(different), _NO_ID)
         np.minimum.at(least, which, ids)
         later = ids > least[which]
-        rows.append((-1, path, _binary(at[later]), _binary(at[later] + size), b"", b""))
+        rows.append((-1, path, _binary(at[later]), _binary(at[later] + size), b"", b"", b""))
         own = np.flatnonzero(~later)
         keys = windows[own, : size // 8 * 8].copy().view("<u8")
         hashes = np.zeros(len(own), np.uint64)
         for column in keys.T:
             hashes = mix(hashes * _STEP + column)
         pass_on(at[own], at[own] + size, ids[own], hashes)
-        names = ["bucket", "path", "starts", "stops", "owners", "text"]
-        types = [pa.int32(), pa.string(), *[pa.binary()] * 4]
+        names = ["bucket", "path", "starts", "stops", "owners", "indexes", "text"]
+        types = [pa.int32(), pa.string(), *[pa.binary()] * 5]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     marked = store(verdicts.groupBy("path").applyInArrow(mark, _PART), "marked-stretches")

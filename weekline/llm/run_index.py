@@ -31,13 +31,14 @@ def _keys(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     return (keys >> half >> (gone - half) << half << (gone - half)) | held
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the different keys."""
+    order = np.argsort(keys)
     steps = keys[order]
     steps = np.concatenate([[False], steps[1:] != steps[:-1]])
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(steps)
-    return order, ranks
+    return ranks
 
 
 class RunIndex:
@@ -57,15 +58,16 @@ class RunIndex:
         left = np.repeat(ends, lengths + 1) - np.arange(n)
 
         keys = _keys(data, left)
-        order, ranks = _ranks(keys)
+        ranks = _ranks(keys)
         width = _KEY
-        while width < lengths.max(initial=0) and ranks[order[-1]] < n - 1:
+        while width < lengths.max(initial=0) and ranks.max() < n - 1:
             further = np.zeros(n, np.int64)
             more = np.flatnonzero(left > width)
             further[more] = ranks[more + width] + 1
-            order, ranks = _ranks(ranks * (n + 1) + further)
+            ranks = _ranks(ranks * (n + 1) + further)
             width *= 2
         # Equal suffixes stand in the order of their texts, and so do the longer ones before them.
+        order = np.argsort(ranks * n + np.arange(n))
         row = np.empty(n, np.int64)
         row[order] = np.arange(n)
 
@@ -108,9 +110,8 @@ def _shared(keys: np.ndarray, left: np.ndarray, a: np.ndarray, b: np.ndarray, lo
 
 def shared_windows(texts: np.ndarray, lengths: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of all windows of ``size`` bytes that a text with a smaller owner holds too: text, start."""
-    text, row, first = [], [], []
-    ends = []
-    for length, walkers, rows, shared in RunIndex(texts, lengths, size).walk():
+    text, row, first, ends = [], [], [], []
+    for length, walkers, rows, shared in RunIndex(texts, lengths, size).walk() if len(lengths) else ():
         if length >= size:
             text.append(walkers)
             row.append(rows)
