@@ -192,44 +192,61 @@ def test_jdbc_round_trip(spark, small_dir):
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
 
 
-def test_upsert_finishes_from_staged_copy_after_a_failed_swap(spark, small_dir, workdir):
-    from weekline.operators.changes import merge_upsert
-    from weekline.plans.loads import PARTITION
-    from weekline.sinks.upsert import partitions_of, upsert_partitioned, year_partition
+def _figures(spark, values):
+    """Made-up rows of a small table: country, year, value."""
+    return spark.createDataFrame([(c, y, v) for (c, y), v in values.items()], "country string, year int, value long")
 
-    keys = ["country", "year_week", "indicator"]
-    stored = read_table(spark, small_dir, "weekly_store")
-    path = f"{workdir}/weekly"
-    write_weekly_table(stored, path)
-    changes = (
-        read_weekly_table(spark, path)
-        .where(F.col("year_week").startswith("2021"))
-        .limit(5)
-        .withColumn("weekly_count", F.lit(-7).cast("bigint"))
-        .withColumn(PARTITION, year_partition())
-    )
-    changes = spark.createDataFrame(changes.collect(), changes.schema)
-    stage = f"{workdir}/stage"
-    # A first attempt staged the merged year, then died while swapping it in,
-    # leaving that year holding a stray row only.
-    merged = merge_upsert(partitions_of(spark.read.parquet(path), PARTITION, [2021]), changes, keys)
-    merged.write.partitionBy(PARTITION).parquet(stage)
-    stray = changes.limit(1).withColumn("weekly_count", F.lit(999).cast("bigint"))
-    stray.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
-    upsert_partitioned(spark, changes, path, keys, PARTITION, stage)
-    after = read_weekly_table(spark, path)
-    assert after.count() == stored.count()
-    assert after.where(F.col("weekly_count") == 999).count() == 0
-    assert after.where(F.col("weekly_count") == -7).count() == 5
-
-    # The copy is applied once: a later batch stays when the first one runs again.
-    newer = after.where("weekly_count <> -7").limit(1).withColumn("weekly_count", F.lit(-8).cast("bigint"))
-    newer = newer.withColumn(PARTITION, year_partition())
-    newer = spark.createDataFrame(newer.collect(), changes.schema)
-    upsert_partitioned(spark, newer, path, keys, PARTITION, f"{workdir}/stage2")
-    upsert_partitioned(spark, changes, path, keys, PARTITION, stage)
-    counts = dict(read_weekly_table(spark, path).where("weekly_count IN (-7, -8)").groupBy("weekly_count").count().collect())
-    assert counts == {-7: 5, -8: 1}
+
+def _stop_while_swapping(monkeypatch, after_swap):
+    """Let the next change die in its swap, before or after the partitions were replaced."""
+    from weekline.sinks import upsert
+
+    whole = upsert._swap
+
+    def dies(spark, path, stage, partition_col, schema, emptied):
+        if after_swap:
+            monkeypatch.setattr(upsert, "create_marker", lambda *_: 1 / 0)
+            whole(spark, path, stage, partition_col, schema, emptied)
+        # A broken swap can leave a partition without its rows.
+        spark.read.parquet(path).where("year = 2021").limit(1).drop("year").write.parquet(f"{stage}-half")
+        spark.read.parquet(f"{stage}-half").write.mode("overwrite").parquet(f"{path}/year=2021")
+        raise ZeroDivisionError
+
+    monkeypatch.setattr(upsert, "_swap", dies)
+
+
+@pytest.mark.parametrize("after_swap", [False, True])
+def test_an_interrupted_upsert_is_finished_and_later_batches_stay(spark, workdir, monkeypatch, after_swap):
+    from weekline.sinks.upsert import upsert_partitioned
+
+    path, keys = f"{workdir}/figures", ["country", "year"]
+    start = {(c, y): 0 for c in "abcd" for y in (2020, 2021)}
+    _figures(spark, start).write.partitionBy("year").parquet(path)
+    first = _figures(spark, {("a", 2021): 1, ("e", 2021): 1})
+    with monkeypatch.context() as patch:
+        _stop_while_swapping(patch, after_swap)
+        with pytest.raises(ZeroDivisionError):
+            upsert_partitioned(spark, first, path, keys, "year", f"{workdir}/first")
+
+    def now():
+        return {(r["country"], r["year"]): r["value"] for r in spark.read.parquet(path).collect()}
+
+    # The second batch finds the first one done, and stays when the first one runs again.
+    upsert_partitioned(spark, _figures(spark, {("b", 2021): 2}), path, keys, "year", f"{workdir}/second")
+    expected = start | {("a", 2021): 1, ("e", 2021): 1, ("b", 2021): 2}
+    assert now() == expected
+    upsert_partitioned(spark, first, path, keys, "year", f"{workdir}/first")
+    assert now() == expected and spark.read.parquet(path).count() == len(expected)
+
+
+def test_upsert_removes_keys_and_empties_partitions(spark, workdir):
+    from weekline.sinks.upsert import upsert_partitioned
+
+    path, keys = f"{workdir}/figures", ["country", "year"]
+    _figures(spark, {("a", 2020): 1, ("a", 2021): 2, ("b", 2021): 3}).write.partitionBy("year").parquet(path)
+    gone = _figures(spark, {("a", 2020): 0, ("b", 2021): 0, ("x", 2030): 0}).drop("value")
+    upsert_partitioned(spark, _figures(spark, {("b", 2021): 4}), path, keys, "year", f"{workdir}/stage", removed=gone)
+    assert sorted(map(tuple, spark.read.parquet(path).select("country", "year", "value").collect())) == [("a", 2021, 2), ("b", 2021, 4)]
 
 
 def test_jdbc_scan_of_empty_table_and_explicit_bounds(spark, small_dir):

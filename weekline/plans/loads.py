@@ -26,7 +26,7 @@ from weekline.plans.common import COUNTRIES_SQL, FEED_KEY, FEED_SQL, INITIAL_RUN
 from weekline.plans.questions import country_cases_view
 from weekline.sinks.jdbc import write_jdbc
 from weekline.sinks.tables import create_view, write_partitioned, write_table
-from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
+from weekline.sinks.upsert import finish_interrupted, partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import new_run_dir, path_exists, scratch_root
 from weekline.sources import feed as raw_feed
 from weekline.sources.feed import FEED_FIELDS, VALUE_FIELDS
@@ -237,6 +237,9 @@ def refresh_weekly(
     that lands after a later one of its key changes nothing, so files may arrive in any
     order.
     """
+    finish_interrupted(spark, table_path)
+    if applied_path:
+        finish_interrupted(spark, applied_path)
     checked = raw_feed.checked_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(raw_feed.rejected_lines(checked), path=f"{work_dir}/quarantine")

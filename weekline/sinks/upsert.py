@@ -1,29 +1,32 @@
-"""Upsert into a partitioned Parquet table: insert new keys, replace changed ones.
+"""Changing a partitioned Parquet table: insert new keys, replace changed ones, remove others.
 
 Parquet has no ``MERGE``, and Spark refuses to overwrite a table it is reading.
-The upsert therefore works partition by partition:
+Changes therefore work partition by partition:
 
 1. rows of the partitions the changes touch are merged with the changes
-   (anti-join on the key, then union) and written to a staging folder;
-2. the staged partitions replace the target's with dynamic partition overwrite,
-   leaving every other partition alone.
-
-The partition column must derive from the key so that a row never moves. If a
-run fails between the steps, re-running it with the same ``stage_dir`` finds the
-completed staging copy and finishes step 2 from it, so a replay neither loses nor
-doubles rows. A copy is applied once: one that an earlier run left is then marked, and
-later runs merge their changes anew. One writer at a time is assumed.
+   (anti-join on the key, then union) and written to a fresh staging folder;
+2. a note beside the table names the staged copy;
+3. the staged partitions replace the target's with dynamic partition overwrite,
+   leaving every other partition alone, and the copy is marked as applied.
+
+The partition column must derive from the key so that a row never moves. If a run
+fails before step 2, the table is as before. If it fails later, the next change of
+the table, whichever it is, first finishes the interrupted one from its copy
+(:func:`finish_interrupted`). So a copy never meets a table that changed after it was
+made, and runs may be repeated in any order. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekline.operators.changes import merge_upsert
-from weekline.sinks.workspace import create_marker, delete_own_path, path_exists
-
+from weekline.sinks.workspace import create_marker, delete_own_path, path_exists, read_note, write_note
 
 #: Marks a staging copy whose rows are in the table.
 _APPLIED = "_APPLIED"
@@ -43,9 +46,62 @@ def partitions_of(table: DataFrame, partition_col: str, values: list) -> DataFra
     return table.where(cond)
 
 
-def _stage_waits(spark: SparkSession, stage_dir: str) -> bool:
-    """Whether a complete staging copy is there that has not been applied."""
-    return path_exists(spark, f"{stage_dir}/_SUCCESS") and not path_exists(spark, f"{stage_dir}/{_APPLIED}")
+def _note_path(path: str) -> str:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/_{name}.pending"
+
+
+def finish_interrupted(spark: SparkSession, path: str) -> None:
+    """Finish a change of the table at ``path`` that an earlier run left half done.
+
+    Call it before reading a table in order to change it.
+    """
+    note = _note_path(path)
+    if not path_exists(spark, note):
+        return
+    pending = json.loads(read_note(spark, note) or "{}")
+    stage = pending.get("stage")
+    if stage and path_exists(spark, f"{stage}/_SUCCESS") and not path_exists(spark, f"{stage}/{_APPLIED}"):
+        _swap(spark, path, **pending)
+
+
+def _swap(spark: SparkSession, path: str, stage: str, partition_col: str, schema: str, emptied: list) -> None:
+    """Put the staged partitions in the table's place."""
+    # A copy without rows has no partitions, so the schema is given, not inferred.
+    staged = spark.read.schema(schema).parquet(stage)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    for value in emptied:
+        # Dynamic overwrite leaves alone what the copy does not hold; a file without rows replaces it.
+        folder = f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        staged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    create_marker(spark, f"{stage}/{_APPLIED}")
+
+
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, touched: list, stage_dir: str, check=None
+) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` by ``rows``, all or nothing.
+
+    ``rows`` may read the table. ``check`` is called with the staged copy before the table
+    changes; if it raises, the table stays as it is. Partition values are whole numbers.
+    """
+    stage = f"{stage_dir.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(partition_col).parquet(stage)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    staged = spark.read.schema(schema).parquet(stage)
+    if check:
+        check(staged)
+    held = touched_partitions(staged, partition_col)
+    emptied = [v for v in touched if v not in held] if path_exists(spark, path) else []
+    pending = {"stage": stage, "partition_col": partition_col, "schema": schema, "emptied": emptied}
+    write_note(spark, _note_path(path), json.dumps(pending))
+    _swap(spark, path, **pending)
+    delete_own_path(spark, stage)
 
 
 def upsert_partitioned(
@@ -55,38 +111,28 @@ def upsert_partitioned(
     keys: list[str],
     partition_col: str,
     stage_dir: str,
+    removed: DataFrame | None = None,
 ) -> None:
     """Apply ``changes`` (one row per key, table columns) to the table at ``path``.
 
-    ``stage_dir`` must be unique to this batch. The staging copy is removed after
-    the swap when this call wrote it; a copy left by an earlier, failed attempt is
-    used once, kept and marked as applied.
+    ``removed`` holds keys, with their partition, whose rows go; a key in both is
+    changed. Staging copies lie in folders of their own under ``stage_dir``. A copy is
+    removed after the swap by the run that wrote it.
     """
-    wrote_stage = False
-    if not _stage_waits(spark, stage_dir):
-        wrote_stage = True
-        # Used twice (touched partitions, then the merge), so computed once.
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        if path_exists(spark, path):
-            target = spark.read.parquet(path)
-            affected = partitions_of(target, partition_col, touched_partitions(changes, partition_col))
-            merged = merge_upsert(affected, changes, keys)
-        else:
-            merged = changes
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage_dir)
-        changes.unpersist()
-    # An empty batch stages no data files, so the schema is given, not inferred.
-    staged = spark.read.schema(changes.schema).parquet(stage_dir)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    if wrote_stage:
-        delete_own_path(spark, stage_dir)
-    else:
-        create_marker(spark, f"{stage_dir}/{_APPLIED}")
+    finish_interrupted(spark, path)
+    # Used twice (touched partitions, then the merge), so computed once.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    touched = touched_partitions(changes, partition_col)
+    merged = changes
+    if removed is not None:
+        touched = list({*touched, *touched_partitions(removed, partition_col)})
+    if path_exists(spark, path):
+        affected = partitions_of(spark.read.parquet(path), partition_col, touched)
+        if removed is not None:
+            affected = affected.join(removed.select(*keys), keys, "left_anti")
+        merged = merge_upsert(affected, changes, keys)
+    replace_partitions(spark, merged, path, partition_col, touched, stage_dir)
+    changes.unpersist()
 
 
 def year_partition(year_week_col: str = "year_week") -> F.Column:

@@ -55,3 +55,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing an earlier one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return bytes(file.readAllBytes()).decode()
+    finally:
+        file.close()

@@ -26,7 +26,7 @@ from weekline.functions.weeks import utc_date
 from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
-from weekline.sinks.upsert import partitions_of, touched_partitions, upsert_partitioned, year_partition
+from weekline.sinks.upsert import finish_interrupted, partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import path_exists
 from weekline.sources.feed import ARCHIVE_SCHEMA, FEED_FIELDS, RAW_LINE_SCHEMA, lines_of_files
 
@@ -142,6 +142,7 @@ def apply_latest_snapshots(spark: SparkSession, batch: DataFrame, table_path: st
     payload = [c for c in FEED_FIELDS if c not in FEED_KEY] + ["landed_at", "feed_file"]
     latest = latest_per_key(_clean_archive(batch), FEED_KEY, SNAPSHOT_ORDER, payload)
     latest = latest.withColumn("year", year_partition())
+    finish_interrupted(spark, table_path)
     if path_exists(spark, table_path):
         # Probe the current table for the batch's keys only, in the years it touches.
         keys = FEED_KEY + ["year"]
