@@ -268,6 +268,47 @@ def refresh_weekly(
     return read_weekly_table(spark, table_path)
 
 
+def roll_back_load(
+    spark: SparkSession, archive: DataFrame, table_path: str, bad_load: str, run_date: str, work_dir: str
+) -> DataFrame:
+    """Undo the daily load of ``bad_load``: its rows take the figures published before that day.
+
+    A row that the load wrote gets its key's latest snapshot landed before the day began in
+    UTC, stamped ``run_date``; a key that had none is removed. Other rows stay, and no key is
+    added, so a second run changes nothing. Only the years that the load touched are read
+    and rewritten.
+    """
+    finish_interrupted(spark, table_path)
+    stored_rows = spark.read.parquet(table_path)
+    written = stored_rows.where(F.col("updated_at") == _day(bad_load)).select(*FEED_KEY, PARTITION)
+    earlier = archive.where(F.col("landed_at") < F.to_timestamp(F.lit(f"{bad_load}T00:00:00Z")))
+    # The keys of one load are few beside the archive, so they are looked for before snapshots are compared.
+    clean = earlier.withColumn("country", strip_unicode("country")).withColumn("rate_14_day", nan_to_null("rate_14_day"))
+    published = latest_per_key(clean.join(written, FEED_KEY, "left_semi"), FEED_KEY, SNAPSHOT_ORDER, [*VALUE_FIELDS, "landed_at", "feed_file"])
+    restored = published.select(*FEED_FIELDS, _day(run_date).alias("updated_at"), year_partition().alias(PARTITION))
+    upsert_partitioned(
+        spark, restored.select(*stored_rows.columns), table_path, FEED_KEY, PARTITION, f"{work_dir}/stage", removed=written
+    )
+    return read_weekly_table(spark, table_path)
+
+
+def recover_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that fail validation only by their form, repaired; the others stay in quarantine.
+
+    Figures sent as text are read as numbers and week numbers of one digit are padded. What
+    remains invalid is written to a quarantine table with the reason that is left.
+    """
+    run_dir = new_run_dir(spark, "recover_quarantined_lines")
+    repaired = raw_feed.repaired_lines(read_table(spark, tables_dir, "feed_raw")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(raw_feed.rejected_lines(repaired), path=f"{run_dir}/quarantine")
+        recovered = raw_feed.valid_lines(repaired)
+        write_table(recovered, path=f"{run_dir}/recovered")
+    finally:
+        repaired.unpersist()
+    return spark.read.schema(recovered.schema).parquet(f"{run_dir}/recovered")
+
+
 def partitioned_weekly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored weekly table written partitioned by report year, read back with its year."""
     path = new_run_dir(spark, "partitioned_weekly_table") + "/weekly"

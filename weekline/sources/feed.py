@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weekline.functions.text import strip_text, strip_unicode
+from weekline.functions.text import normalized_names, strip_text, strip_unicode
 
 # The eleven fields of a feed record, in the order the stored table uses.
 FEED_FIELDS = [
@@ -79,6 +79,8 @@ VACCINATION_SCHEMA = (
 REASONS = ("malformed", "missing_key", "bad_week", "bad_type")
 
 _WEEK_RE = re.compile(r"[0-9]{4}-[0-9]{2}")
+_SHORT_WEEK_RE = re.compile(r"[0-9]{4}-[0-9]")
+_DIGITS_RE = re.compile(r"-?[0-9]+")
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 
 
@@ -119,8 +121,11 @@ def classify_line(body: str | None) -> tuple:
     fields follow (country as sent, NaN rate as None); otherwise the first failing
     check and eleven Nones.
     """
+    return _classify(parse_object(body))
+
+
+def _classify(obj: dict | None) -> tuple:
     empty = (None,) * len(FEED_FIELDS)
-    obj = parse_object(body)
     if obj is None or not all(_is_storable(v) for v in map(obj.get, FEED_FIELDS) if isinstance(v, str)):
         return ("malformed",) + empty
     for k in KEY_FIELDS:
@@ -153,6 +158,35 @@ def classify_line(body: str | None) -> tuple:
     return (None,) + tuple(values[k] for k in FEED_FIELDS)
 
 
+def repair_record(obj: dict) -> dict:
+    """A record with figures sent as text read as numbers and short week numbers padded.
+
+    Only a text of digits, with or without a leading minus, that fits 64 bits is a number.
+    """
+    fixed = dict(obj)
+    for k in INTEGER_FIELDS:
+        v = obj.get(k)
+        if isinstance(v, str) and _DIGITS_RE.fullmatch(v) and len(v.lstrip("-0")) < 20 and _is_int(int(v)):
+            fixed[k] = int(v)
+    week = obj.get("year_week")
+    if isinstance(week, str) and _SHORT_WEEK_RE.fullmatch(week):
+        fixed["year_week"] = f"{week[:5]}0{week[5:]}"
+    return fixed
+
+
+def recover_line(body: str | None) -> tuple:
+    """Validate one raw feed line as sent and, if it fails, once repaired.
+
+    Returns ``(sent_reason, reason, *fields)``. ``sent_reason`` is None for a line that needs
+    no repair, ``reason`` for one that is valid in the end.
+    """
+    obj = parse_object(body)
+    sent = _classify(obj)
+    if sent[0] is None or obj is None:
+        return (sent[0], *sent)
+    return (sent[0], *_classify(repair_record(obj)))
+
+
 def json_kind(v) -> str:
     """JSON value type as the field profile counts it."""
     if v is None:
@@ -172,10 +206,20 @@ _CHECK_SCHEMA = T.StructType([T.StructField("reason", T.StringType())] + FEED_SC
 _INT_DTYPE_FIELDS = set(INTEGER_FIELDS)
 
 
+_RECOVERY_SCHEMA = T.StructType([T.StructField("sent_reason", T.StringType())] + _CHECK_SCHEMA.fields)
+
+
 @F.pandas_udf(_CHECK_SCHEMA)
 def _check_lines(body: pd.Series) -> pd.DataFrame:
-    rows = [classify_line(b) for b in body]
-    cols = ["reason"] + FEED_FIELDS
+    return _typed([classify_line(b) for b in body], ["reason"] + FEED_FIELDS)
+
+
+@F.pandas_udf(_RECOVERY_SCHEMA)
+def _recover_lines(body: pd.Series) -> pd.DataFrame:
+    return _typed([recover_line(b) for b in body], ["sent_reason", "reason"] + FEED_FIELDS)
+
+
+def _typed(rows: list[tuple], cols: list[str]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=cols, dtype=object)
     for c in _INT_DTYPE_FIELDS:
         out[c] = pd.array(out[c].tolist(), dtype="Int64")
@@ -223,6 +267,12 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def repaired_lines(raw: DataFrame) -> DataFrame:
+    """Lines that fail validation as sent, plus a ``check`` struct that judges them once repaired."""
+    checked = raw.withColumn("check", _recover_lines.asNondeterministic()(F.col("body")))
+    return checked.where(F.col("check.sent_reason").isNotNull())
+
+
 def lines_of_files(files: DataFrame, base_path: str | None = None) -> DataFrame:
     """Whole-file text rows (``value`` and ``file_path``) to numbered raw lines.
 
@@ -302,6 +352,22 @@ def scan_json(
     )
 
 
+def _typed_columns(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Text columns found by name and cast to the types of ``schema``."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    headers = dict(zip(normalized_names(df.columns), df.columns))
+    missing = [f.name for f in fields if f.name not in headers]
+    if missing:
+        raise ValueError(f"columns missing from the header: {missing}")
+    columns = []
+    for f in fields:
+        text = F.col(f"`{headers[f.name]}`")
+        value = text.try_cast(f.dataType)
+        wrong = F.raise_error(F.concat(F.lit(f"{f.name} is not {f.dataType.simpleString()}: "), text))
+        columns.append(F.when(text.isNotNull() & value.isNull(), wrong.cast(f.dataType)).otherwise(value).alias(f.name))
+    return df.select(*columns)
+
+
 def scan_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -312,13 +378,17 @@ def scan_csv(
     """Read a CSV with a header. Types come from ``schema`` or, if omitted, inference;
     ``text_only`` reads every cell as text.
 
+    Columns of ``schema`` are found by their normalised header, in any order; further ones are
+    left out. A missing column or a cell that does not fit its type fails.
+
     Doubled quotes inside quoted cells are unescaped. Text listed in
     ``null_tokens`` (for example ``NA``) is read as null; by default none is,
     because ``NA`` can be a real code.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", not text_only)
-    df = reader.option("multiLine", True).option("mode", "FAILFAST").csv(paths)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+    df = reader.option("inferSchema", schema is None and not text_only).csv(paths)
+    if schema is not None:
+        df = _typed_columns(df, schema)
     text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     for token in null_tokens if text_columns else ():
         df = df.replace(token, None, subset=text_columns)
