@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from weekline.functions.numbers import nan_to_null, ratio
 from weekline.functions.weeks import label_of_index, week_index
-from weekline.plans.common import sql_ratio, sql_week_index, stored
+from weekline.operators.forecast import forecast_counts
+from weekline.plans.common import case_facts, sql_ratio, sql_week_index, stored
 from weekline.sources.tables import scan_load_date
 
 SERIES_KEY = ["country", "indicator"]
@@ -260,6 +261,27 @@ def rows_loaded_on(spark: SparkSession, tables_dir: str, day: str = "2023-11-15"
     return scan_load_date(stored(spark, tables_dir), day)
 
 
+def case_forecast(spark: SparkSession, tables_dir: str, steps: int = 4) -> DataFrame:
+    """Weekly cases of each country for the next ``steps`` weeks, and for the last stored ones as a test.
+
+    The test forecasts see only the weeks before the tested ones, so their distance from
+    ``actual`` tells how far the future ones can be trusted.
+    """
+    cases = case_facts(spark, tables_dir).select("country", "weekly_count", week_index("year_week").alias("week"))
+    last = cases.agg(F.max("week")).first()[0]
+    if last is None:
+        last = 0
+    before = cases.where(F.col("week") <= last - steps)
+    tested = forecast_counts(before, ["country"], "week", "weekly_count", steps)
+    tested = tested.select("country", (F.col("step") + last - steps).alias("week"), F.lit("test").alias("part"), "forecast")
+    future = forecast_counts(cases, ["country"], "week", "weekly_count", steps)
+    future = future.join(before.where("weekly_count IS NOT NULL").select("country").distinct(), "country", "left_semi")
+    future = future.select("country", (F.col("step") + last).alias("week"), F.lit("future").alias("part"), "forecast")
+    actual = cases.where(F.col("week") > last - steps).withColumnRenamed("weekly_count", "actual")
+    joined = tested.unionByName(future).join(actual, ["country", "week"], "left")
+    return joined.select("country", label_of_index("week").alias("year_week"), "part", "actual", "forecast")
+
+
 # ---- the same queries in DuckDB SQL, for tests ----------------------------
 
 _W = sql_week_index("year_week")
