@@ -165,6 +165,19 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_short_items_are_found_inside_long_texts_block_by_block(spark, monkeypatch):
+    items = ["Forty two hidden ships", "ships", "hidden ships of", prose(60, 30), None, "forty  two\nhidden ships", "w1 w2 w3 w4 w5"]
+    texts = [None, "There lay FORTY two hidden ships, or more", "forty two hidden ships of old " + prose(60, 30), "two hidden", "ships"]
+    expected = {(1, 0): 4, (1, 5): 4, (2, 0): 4, (2, 1): 1, (2, 2): 3, (2, 3): 30, (2, 5): 4, (4, 1): 1}
+    del expected[1, 0], expected[1, 5]  # "ships," is another word
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for at_once in (20_000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        found = decontamination.find_leaks(table(spark, texts, "leaks"), benchmark).collect()
+        assert len(found) == len(texts)
+        assert {(r["doc_id"], leak["item_id"]): leak["n_words"] for r in found for leak in r["leaks"]} == expected
+
+
 def test_toxicity_is_learned_from_positive_and_unlabelled_texts(spark):
     # The insults are made-up words; one unlabelled text in five has some too.
     insults = ["blarg", "snorf", "gruzzle"]

@@ -9,6 +9,8 @@ from types import SimpleNamespace
 
 import pytest
 
+import numpy as np
+
 from weekline.llm import url_filter, warc
 from weekline.llm.url_filter import UrlRule
 
@@ -90,3 +92,32 @@ def test_distrust_follows_links_backwards_and_trust_forwards(spark):
     rows = [(1, "http://farm.io/1", to_bad), (2, "http://bad.net/x", None), (3, "http://good.org/", '<a href="https://friend.io/">'), (4, "http://friend.io/", "")]
     got = judge(spark, [(*r, "x") for r in rows * 1] + [(10 + i, f"http://bad.net/{i}", "", "x") for i in range(8)])
     assert got[1][3] == "block" and got[4][3] == "allow"
+
+
+def test_a_public_suffix_ties_no_hosts(spark):
+    hosts = ["spam.co.uk", "www.spam.co.uk", "library.co.uk", "museum.co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", None) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    judged = url_filter.judge_urls(pages, [UrlRule("block", "spam.co.uk", "/")]).collect()
+    assert {r["host"]: r["verdict"] for r in judged} == dict(zip(hosts, ["block", "block", "allow", "allow"]))
+    pages = spark.createDataFrame([(0, "http://spam.net/", None), (1, "http://a.spam.net/", None)], pages.schema)
+    judged = url_filter.judge_urls(pages, [UrlRule("block", "spam.net", "/x"), UrlRule("block", "none.net")]).collect()
+    assert {r["verdict"] for r in judged} == {"allow"}
+
+
+def test_shares_of_rank_equal_a_plain_pagerank(spark):
+    # A chain of made-up hosts that leads away from a blocked one, longer than any fixed number of rounds.
+    n = 14
+    links = [(i, i + 1) for i in range(n - 1)] + [(5, 2), (9, 3)]
+    rows = [(i, f"http://h{i}/", " ".join(f'<a href="http://h{b}/">' for a, b in links if a == i)) for i in range(n)]
+    judged = url_filter.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), [UrlRule("allow", "h0"), UrlRule("block", f"h{n - 1}")], tolerance=1e-7
+    )
+    found = {r["page_id"]: (r["trust"], r["distrust"]) for r in judged.collect()}
+    steps = np.zeros((n, n))
+    for a, b in links:
+        steps[a, b] = 1
+    for column, (way, seed) in enumerate([(steps, 0), (steps.T, n - 1)]):
+        way = 0.85 * way / np.maximum(way.sum(axis=1, keepdims=True), 1)
+        whole = np.linalg.inv(np.eye(n) - way)  # all walks of any length
+        expected = whole[seed] / whole.sum(axis=0)
+        assert np.allclose([found[i][column] for i in range(n)], expected, atol=1e-5)

@@ -144,12 +144,12 @@ def first_broken(rules_: list[Rule]) -> Column:
     return verdict
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that break no rule, length and repetition included."""
+def keep_good(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
+    """The rows of ``docs`` that have ``shortest`` words or more and break no rule, repetition included."""
     text = F.coalesce("text", F.lit(""))
 
     def all_rules(words_: Column) -> list[Rule]:
-        too_short = Rule("too_short", F.size(words_) < SHORTEST)
+        too_short = Rule("too_short", F.size(words_) < shortest)
         repetition = Rule("repetition", 100 * n_repeated_words(words_) > MOST_REPEATED * F.size(words_))
         return [too_short, repetition, *rules(text, words_)]
 

@@ -8,17 +8,39 @@ costs the tasks it ran, not the steps before.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from weekline.sinks.workspace import new_run_dir
+from weekline.sinks.workspace import delete_own_path, new_run_dir
+
+
+#: Folders of tables stored within :func:`temporary_tables`.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that operators store within this block are removed at its end."""
+    token = _stored.set(made := [])
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for path in made:
+            delete_own_path(spark, path)
 
 
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write a table to a fresh shared folder and return it as read from there."""
     spark = df.sparkSession
     path = new_run_dir(spark, job)
+    if (made := _stored.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
