@@ -102,7 +102,7 @@ def judge_urls(
     rules: list[UrlRule],
     threshold: float = 0.5,
     damping: float = 0.85,
-    tolerance: float = 1e-4,
+    tolerance: float = 0.01,
     suffixes: tuple[str, ...] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """``pages`` (url, html) with host, path, rule, verdict, and the host's trust and distrust."""
