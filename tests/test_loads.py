@@ -263,3 +263,20 @@ def test_jdbc_scan_of_empty_table_and_explicit_bounds(spark, small_dir):
     # Bounds only shape the ranges: rows outside them still come back.
     back = scan_jdbc(spark, url, "full_copy", "population", 3, props, bounds=(1000, 2000))
     assert back.count() == stored.count()
+
+
+def test_jdbc_ranges_hold_equal_shares_of_uneven_values(spark):
+    from weekline.sinks.jdbc import write_jdbc
+    from weekline.sources.jdbc import scan_jdbc
+
+    url = "jdbc:derby:memory:weeklineshares;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # Figures made up for the test: most lie close together, a few are very large, some are missing.
+    size = F.when(F.col("id") % 50 == 0, None).otherwise(F.when(F.col("id") < 990, F.col("id")).otherwise(F.pow(F.lit(2), F.col("id") - 960).cast("long")))
+    rows = spark.range(1000).select("id", size.alias("size"), F.date_add(F.lit("2020-01-01").cast("date"), (F.sqrt("id") * 3).cast("int")).alias("day"))
+    write_jdbc(rows.withColumn("at", F.col("day").cast("timestamp")), url, "uneven", properties=props)
+    for column in ("size", "day", "at"):
+        back = scan_jdbc(spark, url, "uneven", column, 8, props)
+        shares = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 1000 and len(shares) == 8 and max(shares) < 2 * 1000 / 8
+        assert back.select("id").distinct().count() == 1000

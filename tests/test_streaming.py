@@ -119,6 +119,28 @@ def test_landed_json_lines_round_trip(spark, workdir):
     ]
 
 
+def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, workdir):
+    from weekline.sources.feed import read_landed_lines
+
+    folder = workdir[5:] if workdir.startswith("file:") else workdir
+    os.makedirs(folder, exist_ok=True)
+    # Lines made up for the test: of many lengths, some empty, some with letters of several bytes.
+    files = {name: ["é" * (i * step % 97) + f"{i}" * (i % 5 > 0) for i in range(900)] for name, step in (("a.json", 7), ("b.json", 13))}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("\r\n".join(lines) + "\r\n")
+    open(f"{folder}/empty.json", "w").close()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(f"{folder}/a.json").select("_metadata.file_block_start").distinct().count() > 5
+        got = read_landed_lines(spark, f"{folder}/*.json", folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_incremental_stream_over_json_lines_files(spark, small_dir, workdir):
     raw = read_table(spark, small_dir, "feed_raw")
     stored = read_table(spark, small_dir, "weekly_store")

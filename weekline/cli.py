@@ -21,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from weekline.plans import archive, audits, loads, questions, reports, series, vaccines
+from weekline.plans import archive, audits, daily, loads, questions, reports, series, vaccines
 from weekline.sources.feed import read_landed_lines
 
 # Jobs that take (spark, tables_dir) and return a DataFrame.
@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     ref.add_argument("--table", required=True, help="the stored weekly table (partitioned Parquet)")
     ref.add_argument("--run-date", required=True)
     ref.add_argument("--work", required=True, help="a folder unique to this run, for quarantine and staging")
+    ref.add_argument("--report", metavar="COUNTRIES", help="rank the newest week with this table of countries (Parquet) and print the answers")
     return p
 
 
@@ -152,6 +153,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"countries joined to cases: {view.count()} rows")
         return 0
     lines = read_landed_lines(spark, args.lines) if args.json_lines else spark.read.parquet(args.lines)
+    if args.report:
+        daily.daily_report(spark, lines, spark.read.parquet(args.report), args.table, args.run_date, args.work).show(100, truncate=False)
+        return 0
     table = loads.refresh_weekly(spark, lines, args.table, args.run_date, args.work)
     print(f"stored rows after refresh: {table.count()}")
     return 0

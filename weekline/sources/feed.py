@@ -15,11 +15,12 @@ import math
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekline.functions.text import normalized_names, strip_text, strip_unicode
+from weekline.sinks.workspace import scratch_root
 
 # The eleven fields of a feed record, in the order the stored table uses.
 FEED_FIELDS = [
@@ -64,6 +65,9 @@ RAW_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# What the text reader says about the block a line was read from.
+BLOCK_COLUMNS = ("_metadata.file_path", "_metadata.file_block_start")
+
 # Landed archive records: the feed's fields with their file and landing time.
 ARCHIVE_SCHEMA = T.StructType(
     FEED_SCHEMA.fields + [T.StructField("feed_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
@@ -273,35 +277,38 @@ def repaired_lines(raw: DataFrame) -> DataFrame:
     return checked.where(F.col("check.sent_reason").isNotNull())
 
 
-def lines_of_files(files: DataFrame, base_path: str | None = None) -> DataFrame:
-    """Whole-file text rows (``value`` and ``file_path``) to numbered raw lines.
+def number_lines(lines: DataFrame, base_path: str | None = None) -> DataFrame:
+    """Number the lines of landed text files: feed_file, line_no from 1, body.
 
-    Each landed file arrives as one row; splitting it and exploding with positions
-    gives every line its number from 1, so the (feed_file, line_no) order of the
-    lines is exact. ``feed_file`` is the file path, relative to ``base_path`` when
-    given. A trailing newline does not make an empty last line.
+    ``lines`` has ``value``, ``file_path`` and ``file_block_start`` as Spark's text reader
+    gives them, so several tasks can read one file. A line's number is its place in its
+    block after the lines of the file's earlier blocks. The lines are stored once, because
+    a second reading could cut the files into other blocks. ``feed_file`` is the file path,
+    relative to ``base_path`` when given. A trailing newline does not make an empty last
+    line, and an empty file has no lines.
     """
+    scratch_root(lines.sparkSession)  # registers the shared checkpoint folder
+    block = ["file_path", "file_block_start"]
+    read = lines.select(*block, "value", F.monotonically_increasing_id().alias("at")).checkpoint()
+    blocks = read.groupBy(*block).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*block, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
     path = F.col("file_path")
     if base_path:
         # The metadata path is a full URI (file:/..., s3://...); the base may lack the scheme.
         prefix = base_path.split(":", 1)[1] if ":" in base_path.split("/", 1)[0] else base_path
         prefix = prefix.rstrip("/") + "/"
         path = F.when(F.instr(path, prefix) > 0, F.substring_index(path, prefix, -1)).otherwise(path)
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    with_lines = files.select(path.alias("feed_file"), F.posexplode(F.split(text, "\n")).alias("pos", "body"))
-    return with_lines.select(
-        "feed_file", (F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("body", "\r$", "").alias("body")
+    return read.join(blocks, block).select(
+        path.alias("feed_file"),
+        (F.col("at") + F.col("shift")).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("body"),
     )
 
 
 def read_landed_lines(spark: SparkSession, paths: str | list[str], base_path: str | None = None) -> DataFrame:
-    """Read landed JSON-lines files as raw lines (feed_file, line_no, body).
-
-    A file is read whole by one task, which is the unit the feed lands in; line
-    numbers need the whole file anyway.
-    """
-    files = spark.read.text(paths, wholetext=True).select("value", "_metadata.file_path")
-    return lines_of_files(files, base_path)
+    """Read landed JSON-lines files as raw lines (feed_file, line_no, body); large files split over tasks."""
+    return number_lines(spark.read.text(paths, lineSep="\n").select("value", *BLOCK_COLUMNS), base_path)
 
 
 def parse_feed_lines(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
 from weekline.sinks.upsert import finish_interrupted, partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import path_exists
-from weekline.sources.feed import ARCHIVE_SCHEMA, FEED_FIELDS, RAW_LINE_SCHEMA, lines_of_files
+from weekline.sources.feed import ARCHIVE_SCHEMA, BLOCK_COLUMNS, FEED_FIELDS, RAW_LINE_SCHEMA, number_lines
 
 FEED_KEY = ["country", "year_week", "indicator"]
 
@@ -69,7 +69,7 @@ def incremental_stream(
 
     Landed files are JSON-lines text (``landing_format="lines"``; the line number
     comes from the file, ``feed_file`` is the path relative to ``base_path``) or
-    Parquet records of (feed_file, line_no, body) (``"records"``), which split over
+    Parquet records of (feed_file, line_no, body) (``"records"``); both split over
     tasks. Files may arrive in any order: the last line applied per key is kept under
     ``<state_dir>/applied``, and an earlier one that lands later changes nothing. Each micro-batch goes through the daily refresh: invalid lines
     are quarantined under ``<state_dir>/batches/<id>``, the rest are diffed and
@@ -77,14 +77,13 @@ def incremental_stream(
     ``run_date`` is given). Returns the table after the stream stops.
     """
     if landing_format == "lines":
-        files = (
+        lines = (
             spark.readStream.format("text")
-            .option("wholetext", "true")
+            .option("lineSep", "\n")
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .load(landing_dir)
-            .select("value", "_metadata.file_path")
+            .select("value", *BLOCK_COLUMNS)
         )
-        lines = lines_of_files(files, base_path)
     elif landing_format == "records":
         lines = (
             spark.readStream.schema(RAW_LINE_SCHEMA)
@@ -97,7 +96,7 @@ def incremental_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         refresh_weekly(
             batch.sparkSession,
-            batch,
+            number_lines(batch, base_path) if landing_format == "lines" else batch,
             table_path,
             run_date or _today_utc(),
             f"{state_dir}/batches/{batch_id}",
