@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from weekline.llm.storage import store
 
 
+#: A node on more than one in this many links is hot.
+HOT = 1000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it can reach: node, component.
 
@@ -20,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while (now := _fingerprint(links)) != seen:
         seen = now
-        links = store(_tie_smaller(_tie_larger(links)), "links")
+        links = store(_tie_smaller(_tie_larger(links, now[0]), now[0]), "links")
     stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
 
@@ -30,15 +34,28 @@ def _down(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
 
-def _tie_larger(links: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, least: DataFrame, n_links: int) -> DataFrame:
+    """Links (a, b) with the least neighbour of a, from the columns a, least and n of ``least``.
+
+    The links of a hot node stay in the tasks that hold them: at most 2 * ``HOT`` nodes are hot, so
+    these are broadcast. All others meet their least neighbour by a shuffle.
+    """
+    hot = F.col("n") * HOT > n_links
+    beside = links.join(F.broadcast(least.where(hot).select("a", F.col("least").alias("hot_least"))), "a", "left")
+    near = beside.where("hot_least IS NOT NULL").select("a", "b", F.col("hot_least").alias("least"))
+    far = beside.where("hot_least IS NULL").select("a", "b").join(least.where(~hot).select("a", "least"), "a")
+    return near.unionByName(far)
+
+
+def _tie_larger(links: DataFrame, n_links: int) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+    return _with_least(both.where("b > a"), least, n_links).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
-def _tie_smaller(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    others = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+def _tie_smaller(links: DataFrame, n_links: int) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    others = _with_least(links, least, n_links).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return least.select("a", F.col("least").alias("b")).unionByName(others).distinct()
 
 
