@@ -48,6 +48,25 @@ def test_archives_inside_payloads_are_not_read_as_records(workdir, spark):
     assert warc.read_warc(warc.write_warc(pages.limit(0), workdir)).count() == 0
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_an_archive_is_fetched_about_once(spark, workdir, compressed):
+    rows = [(i, "http://h/", hashlib.sha256(str(i).encode()).hexdigest() * (1 + i % 60)) for i in range(3000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    archive = warc._Archive(warc.write_warc(pages, workdir, compressed).first()["path"])
+    fetch, fetched = archive._fetch, []
+    archive._fetch = lambda start, size: fetched.append(min(size, archive.size - start)) or fetch(start, size)
+    block, found = 1 << 20 if not compressed else 1 << 18, 0
+    for start in range(0, archive.size, block):
+        found += sum(archive.record(offset, whole=False) is not None for offset in reversed(archive.marks(start, start + block)))
+    assert found == 3000 and sum(fetched) < 2 * archive.size + warc._CHUNK
+    fetched.clear()
+    offset = 0
+    while offset < archive.size:
+        offset, record = archive.record(offset)
+        assert warc._page(record)[-1]
+    assert sum(fetched) < 1.1 * archive.size + warc._CHUNK
+
+
 def test_damaged_payloads_are_refused():
     # The damage is made up for this test.
     text = b"<p>whole</p>"

@@ -33,7 +33,8 @@ from weekline.llm.storage import attempt_path, create_file, open_file, shuffle_p
 
 _GZIP_MARK, _PLAIN_MARK = b"\x1f\x8b\x08", b"WARC/1.1\r\n"
 _SPLIT = b"\r\n\r\n"
-_CHUNK = 1 << 18
+#: Bytes fetched from a file at once, and looked at at once.
+_CHUNK, _PIECE = 1 << 18, 1 << 13
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -95,34 +96,46 @@ def write_warc(pages: DataFrame, folder: str, compressed: bool = True) -> DataFr
 
 
 class _Archive:
-    """One archive file, read at any offset."""
+    """One archive file, read at any offset. Bytes read already are used again."""
 
     def __init__(self, path: str):
-        self._file, self.size = open_file(path), 0
+        self._file = open_file(path)
         self.size = self._file.size()
         self._mark = _GZIP_MARK if path.endswith(".gz") else _PLAIN_MARK
+        self._held = [(0, b""), (0, b"")]  # the block that marks were sought in, and what was read last outside it
+
+    def _fetch(self, start: int, size: int) -> tuple[int, bytes]:
+        self._file.seek(start)
+        return start, self._file.read(size)
+
+    def _read(self, offset: int, size: int) -> bytes:
+        """Up to ``size`` bytes at an offset, none only at the end of the file."""
+        for start, data in self._held:
+            if start <= offset < start + len(data):
+                return data[offset - start : offset - start + size]
+        self._held[1] = self._fetch(offset, max(size, _CHUNK))
+        return self._held[1][1][:size]
 
     def marks(self, start: int, end: int) -> list[int]:
         """Offsets in [start, end) at which a record could begin."""
-        self._file.seek(start)
-        data = self._file.read(end - start + len(self._mark) - 1)
-        return [start + m.start() for m in re.finditer(re.escape(self._mark), data)]
+        self._held[0] = self._fetch(start, end - start + len(self._mark) - 1)
+        return [start + m.start() for m in re.finditer(re.escape(self._mark), self._held[0][1])]
 
     def record(self, offset: int, whole: bool = True) -> tuple[int, bytes] | None:
         """Where the record at an offset ends, and its content; null if there is none."""
-        self._file.seek(offset)
         return self._member(offset) if self._mark == _GZIP_MARK else self._plain(offset, whole)
 
     def _member(self, offset: int) -> tuple[int, bytes] | None:
         inflate, parts, read = zlib.decompressobj(31), [], 0
         try:
             while not inflate.eof:
-                chunk = self._file.read(_CHUNK)
+                chunk = self._read(offset + read, _PIECE)
                 if not chunk:
                     return None
                 read += len(chunk)
                 parts.append(inflate.decompress(chunk))
-                if not b"".join(parts[:1]).startswith(_PLAIN_MARK[: len(parts[0])]):
+                begins = b"".join(parts[:2])[: len(_PLAIN_MARK)]
+                if not _PLAIN_MARK.startswith(begins):
                     return None
         except zlib.error:
             return None
@@ -131,7 +144,7 @@ class _Archive:
     def _plain(self, offset: int, whole: bool) -> tuple[int, bytes] | None:
         data = b""
         while (head := data.find(_SPLIT)) < 0:
-            chunk = self._file.read(1 << 12)
+            chunk = self._read(offset + len(data), _PIECE)
             if not chunk or len(data) > 1 << 20:
                 return None
             data += chunk
@@ -141,7 +154,9 @@ class _Archive:
         n = head + 2 * len(_SPLIT) + int(length[1])
         if offset + n > self.size:
             return None
-        return offset + n, (data + self._file.read(n - len(data)))[:n] if whole and len(data) < n else data[:n]
+        while whole and len(data) < n:
+            data += self._read(offset + len(data), n - len(data))
+        return offset + n, data[:n]
 
 
 def _page(record: bytes) -> tuple:
