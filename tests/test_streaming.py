@@ -179,3 +179,20 @@ def test_late_file_with_an_earlier_name_changes_nothing_newer(spark, workdir):
         spark.createDataFrame(batch, schema).write.mode("append").parquet(landing)
         out = feed_stream.incremental_stream(spark, landing, table, f"{workdir}/state", landing_format="records")
     assert {r["year_week"]: r["weekly_count"] for r in out.where("country = 'A'").collect()} == {"2024-02": 20, "2024-01": 7}
+
+
+def test_changes_left_by_a_stopped_run_are_merged_by_the_next(spark, workdir):
+    merged = []
+
+    def pending():
+        return feed_stream.PendingChanges(spark, workdir, "x long", lambda df: merged.append(sorted(r.x for r in df.collect())), False)
+
+    stopped = pending()
+    stopped.add(spark.range(2).toDF("x"), 0)
+    stopped.add(spark.range(5, 6).toDF("x"), 1)
+    stopped.add(spark.range(6, 7).toDF("x"), 1)  # the batch is replayed
+    following = pending()
+    following.add(spark.range(9, 10).toDF("x"), 2)
+    following.finish()
+    following.finish()
+    assert merged == [[0, 1, 6, 9]]

@@ -126,6 +126,9 @@ def upsert_partitioned(
     merged = changes
     if removed is not None:
         touched = list({*touched, *touched_partitions(removed, partition_col)})
+    if not touched:  # a table that does not exist yet is only made with rows
+        changes.unpersist()
+        return
     if path_exists(spark, path):
         affected = partitions_of(spark.read.parquet(path), partition_col, touched)
         if removed is not None:

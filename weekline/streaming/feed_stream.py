@@ -27,11 +27,16 @@ from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
 from weekline.plans.loads import read_weekly_table, refresh_weekly
 from weekline.sinks.upsert import finish_interrupted, partitions_of, touched_partitions, upsert_partitioned, year_partition
-from weekline.sinks.workspace import path_exists
-from weekline.sources.feed import ARCHIVE_SCHEMA, BLOCK_COLUMNS, FEED_FIELDS, RAW_LINE_SCHEMA, number_lines
+from weekline.sinks.workspace import delete_own_path, path_exists, read_note, write_note
+from weekline.sources.feed import ARCHIVE_SCHEMA, BLOCK_COLUMNS, FEED_FIELDS, FEED_SCHEMA, RAW_LINE_SCHEMA, number_lines
 
 FEED_KEY = ["country", "year_week", "indicator"]
 
+# Columns of changes that wait to be merged.
+_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+SNAPSHOT_CHANGES = f"{_FIELDS}, landed_at timestamp, feed_file string"
+
+
 def _run(
     stream: DataFrame,
     handler,
@@ -52,6 +57,45 @@ def _today_utc() -> str:
     return dt.datetime.now(dt.timezone.utc).date().isoformat()
 
 
+# ---- changes on their way into a stored table ------------------------------------
+
+class PendingChanges:
+    """What batches change, kept under ``state_dir`` until it is merged into the stored table.
+
+    A merge rewrites the partitions it touches. With one for each batch, catching up on a
+    backlog would cost the number of batches times the size of the table. So a run that
+    works off what has landed merges once, before it returns; a stream that keeps running
+    merges every batch as it arrives. Changes that a stopped run left behind are merged by
+    the next one. ``merge`` must give the same table when it gets the same changes again.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, schema: str, merge, every_batch: bool):
+        self.spark, self.merge, self.every_batch = spark, merge, every_batch
+        self.path, self.note = f"{state_dir}/changes", f"{state_dir}/merged"
+        self.schema, self.written = f"{schema}, batch_id long", []
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Keep the changes of one batch; a replayed batch overwrites its own."""
+        _write_batch_part(changes, self.path, batch_id)
+        self.written.append(batch_id)
+        if self.every_batch:
+            self.finish()
+
+    def finish(self) -> None:
+        """Merge every batch that came after the last merge."""
+        if not path_exists(self.spark, self.path):
+            return
+        merged = int(read_note(self.spark, self.note) or -1) if path_exists(self.spark, self.note) else -1
+        waiting = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("batch_id") > merged)
+        last = waiting.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.merge(waiting.drop("batch_id"))
+            write_note(self.spark, self.note, str(last))
+        for batch_id in self.written:
+            delete_own_path(self.spark, f"{self.path}/batch_id={batch_id}")
+        self.written = []
+
+
 # ---- daily refresh as a stream ---------------------------------------------------
 
 def incremental_stream(
@@ -132,15 +176,19 @@ def _order_struct(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in SNAPSHOT_ORDER])
 
 
+def latest_snapshots_of(batch: DataFrame) -> DataFrame:
+    """Each clean key's latest snapshot within the batch."""
+    payload = [c for c in FEED_FIELDS if c not in FEED_KEY] + ["landed_at", "feed_file"]
+    return latest_per_key(_clean_archive(batch), FEED_KEY, SNAPSHOT_ORDER, payload)
+
+
 def apply_latest_snapshots(spark: SparkSession, batch: DataFrame, table_path: str, stage_dir: str) -> None:
     """Upsert the batch's latest snapshot per key where it beats the stored one.
 
     "Beats" is the snapshot order (landed_at, feed_file, then the fields, nulls
     lowest); taking the maximum is idempotent, so replaying a batch changes nothing.
     """
-    payload = [c for c in FEED_FIELDS if c not in FEED_KEY] + ["landed_at", "feed_file"]
-    latest = latest_per_key(_clean_archive(batch), FEED_KEY, SNAPSHOT_ORDER, payload)
-    latest = latest.withColumn("year", year_partition())
+    latest = latest_snapshots_of(batch).withColumn("year", year_partition())
     finish_interrupted(spark, table_path)
     if path_exists(spark, table_path):
         # Probe the current table for the batch's keys only, in the years it touches.
@@ -173,10 +221,17 @@ def feed_archive_stream(
         .parquet(landing_dir)
     )
 
+    def merge(snapshots: DataFrame) -> None:
+        apply_latest_snapshots(spark, snapshots, table_path, f"{state_dir}/stage")
+
+    changes = PendingChanges(spark, state_dir, SNAPSHOT_CHANGES, merge, every_batch=processing_time is not None)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_latest_snapshots(batch.sparkSession, batch, table_path, f"{state_dir}/stage/{batch_id}")
+        changes.add(latest_snapshots_of(batch), batch_id)
 
     _run(rows, apply, f"{state_dir}/checkpoint", processing_time, None)
+    if processing_time is None:
+        changes.finish()
     return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
 
 
