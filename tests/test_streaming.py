@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weekline.plans.archive import latest_snapshots
 from weekline.plans.common import feed
-from weekline.plans.loads import WEEKLY_COLUMNS, refresh_weekly, write_weekly_table
+from weekline.plans.loads import WEEKLY_COLUMNS, apply_lines, refresh_weekly, write_weekly_table
 from weekline.sources.tables import read_table
 from weekline.streaming import feed_stream
 
@@ -181,6 +181,21 @@ def test_late_file_with_an_earlier_name_changes_nothing_newer(spark, workdir):
     assert {r["year_week"]: r["weekly_count"] for r in out.where("country = 'A'").collect()} == {"2024-02": 20, "2024-01": 7}
 
 
+def test_backlog_of_many_batches_rewrites_the_table_once(spark, small_dir, workdir, monkeypatch):
+    merges = []
+    monkeypatch.setattr(feed_stream, "apply_lines", lambda *args: merges.append("lines") or apply_lines(*args))
+    upsert = feed_stream.upsert_partitioned
+    monkeypatch.setattr(feed_stream, "upsert_partitioned", lambda *args: merges.append("snapshots") or upsert(*args))
+    archive = read_table(spark, small_dir, "case_feed")
+    archive.repartition(5).write.parquet(f"{workdir}/archive")
+    out = feed_stream.feed_archive_stream(spark, f"{workdir}/archive", f"{workdir}/current", f"{workdir}/a", max_files_per_trigger=1)
+    assert out.count() == latest_snapshots(feed(spark, small_dir)).count()
+    write_weekly_table(read_table(spark, small_dir, "weekly_store"), f"{workdir}/weekly")
+    read_table(spark, small_dir, "feed_raw").repartition(5).write.parquet(f"{workdir}/lines")
+    feed_stream.incremental_stream(spark, f"{workdir}/lines", f"{workdir}/weekly", f"{workdir}/b", landing_format="records")
+    assert merges == ["snapshots", "lines"]
+
+
 def test_changes_left_by_a_stopped_run_are_merged_by_the_next(spark, workdir):
     merged = []
 

@@ -10,6 +10,8 @@ rewrites the years its changes touch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -237,35 +239,43 @@ def refresh_weekly(
     that lands after a later one of its key changes nothing, so files may arrive in any
     order.
     """
-    finish_interrupted(spark, table_path)
-    if applied_path:
-        finish_interrupted(spark, applied_path)
+    with sorted_lines(raw_lines, work_dir, run_date) as winners:
+        apply_lines(spark, winners, table_path, work_dir, applied_path)
+    return read_weekly_table(spark, table_path)
+
+
+@contextmanager
+def sorted_lines(raw_lines: DataFrame, work_dir: str, run_date: str) -> Iterator[DataFrame]:
+    """Put invalid lines into ``<work_dir>/quarantine`` and give the last valid one per key, stamped ``run_date``."""
     checked = raw_feed.checked_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(raw_feed.rejected_lines(checked), path=f"{work_dir}/quarantine")
-        winners = batch_winners(raw_feed.valid_lines(checked, strip_country=True))
-        if applied_path and path_exists(spark, applied_path):
+        yield batch_winners(raw_feed.valid_lines(checked, strip_country=True)).withColumn("updated_at", _day(run_date))
+    finally:
+        checked.unpersist()
+
+
+def apply_lines(spark: SparkSession, winners: DataFrame, table_path: str, work_dir: str, applied_path: str | None = None) -> None:
+    """Upsert lines, one per key with its stamp, where they differ from the stored table."""
+    finish_interrupted(spark, table_path)
+    if applied_path:
+        finish_interrupted(spark, applied_path)
+        if path_exists(spark, applied_path):
             winners = not_outdated(winners, spark.read.parquet(applied_path))
-        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+    winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         assert_valid(winners, FEED_KEY)
         # Only the years the batch touches are read from the stored table.
         keyed = winners.withColumn(PARTITION, year_partition())
         years = touched_partitions(keyed, PARTITION)
         current = partitions_of(spark.read.parquet(table_path), PARTITION, years).select(*WEEKLY_COLUMNS, PARTITION)
-        changes = (
-            diff_rows(keyed.drop(*LINE_ORDER), current, FEED_KEY + [PARTITION], VALUE_FIELDS)
-            .drop("change")
-            .withColumn("updated_at", _day(run_date))
-            .select(*WEEKLY_COLUMNS, PARTITION)
-        )
-        upsert_partitioned(spark, changes, table_path, FEED_KEY, PARTITION, f"{work_dir}/stage")
+        changes = diff_rows(keyed.drop(*LINE_ORDER), current, FEED_KEY + [PARTITION], VALUE_FIELDS)
+        upsert_partitioned(spark, changes.select(*WEEKLY_COLUMNS, PARTITION), table_path, FEED_KEY, PARTITION, f"{work_dir}/stage")
         if applied_path:
             lines = keyed.select(*FEED_KEY, *LINE_ORDER, PARTITION)
             upsert_partitioned(spark, lines, applied_path, FEED_KEY, PARTITION, f"{work_dir}/stage-applied")
-        winners.unpersist()
     finally:
-        checked.unpersist()
-    return read_weekly_table(spark, table_path)
+        winners.unpersist()
 
 
 def roll_back_load(

@@ -25,7 +25,7 @@ from weekline.functions.text import strip_unicode
 from weekline.functions.weeks import utc_date
 from weekline.operators.snapshots import latest_per_key
 from weekline.plans.archive import SNAPSHOT_ORDER
-from weekline.plans.loads import read_weekly_table, refresh_weekly
+from weekline.plans.loads import LINE_ORDER, apply_lines, read_weekly_table, sorted_lines
 from weekline.sinks.upsert import finish_interrupted, partitions_of, touched_partitions, upsert_partitioned, year_partition
 from weekline.sinks.workspace import delete_own_path, path_exists, read_note, write_note
 from weekline.sources.feed import ARCHIVE_SCHEMA, BLOCK_COLUMNS, FEED_FIELDS, FEED_SCHEMA, RAW_LINE_SCHEMA, number_lines
@@ -34,6 +34,7 @@ FEED_KEY = ["country", "year_week", "indicator"]
 
 # Columns of changes that wait to be merged.
 _FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+LINE_CHANGES = f"{_FIELDS}, feed_file string, line_no int, updated_at date"
 SNAPSHOT_CHANGES = f"{_FIELDS}, landed_at timestamp, feed_file string"
 
 
@@ -115,10 +116,11 @@ def incremental_stream(
     comes from the file, ``feed_file`` is the path relative to ``base_path``) or
     Parquet records of (feed_file, line_no, body) (``"records"``); both split over
     tasks. Files may arrive in any order: the last line applied per key is kept under
-    ``<state_dir>/applied``, and an earlier one that lands later changes nothing. Each micro-batch goes through the daily refresh: invalid lines
-    are quarantined under ``<state_dir>/batches/<id>``, the rest are diffed and
-    upserted, changed rows stamped with the batch's run date (today, UTC, unless
-    ``run_date`` is given). Returns the table after the stream stops.
+    ``<state_dir>/applied``, and an earlier one that lands later changes nothing. Each
+    micro-batch goes through the steps of the daily refresh: invalid lines are quarantined
+    under ``<state_dir>/batches/<id>``, the rest are diffed and upserted (see
+    :class:`PendingChanges` for when), changed rows stamped with the batch's run date
+    (today, UTC, unless ``run_date`` is given). Returns the table after the stream stops.
     """
     if landing_format == "lines":
         lines = (
@@ -137,17 +139,21 @@ def incremental_stream(
     else:
         raise ValueError(f"landing_format must be 'lines' or 'records', not {landing_format!r}")
 
+    def merge(lines: DataFrame) -> None:
+        payload = [c for c in lines.columns if c not in FEED_KEY]
+        winners = latest_per_key(lines, FEED_KEY, LINE_ORDER, payload)
+        apply_lines(spark, winners, table_path, state_dir, f"{state_dir}/applied")
+
+    changes = PendingChanges(spark, state_dir, LINE_CHANGES, merge, every_batch=processing_time is not None)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh_weekly(
-            batch.sparkSession,
-            number_lines(batch, base_path) if landing_format == "lines" else batch,
-            table_path,
-            run_date or _today_utc(),
-            f"{state_dir}/batches/{batch_id}",
-            f"{state_dir}/applied",
-        )
+        numbered = number_lines(batch, base_path) if landing_format == "lines" else batch
+        with sorted_lines(numbered, f"{state_dir}/batches/{batch_id}", run_date or _today_utc()) as winners:
+            changes.add(winners, batch_id)
 
     _run(lines, apply, f"{state_dir}/checkpoint", processing_time, None)
+    if processing_time is None:
+        changes.finish()
     return read_weekly_table(spark, table_path)
 
 
