@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from weekline.functions.text import WHITE_SPACE_CLASS, strip_unicode
 from weekline.operators import quality
-from weekline.operators.quality import find_duplicates
 from weekline.plans.common import (
     COUNTRIES_SQL,
     FEED_SQL,
@@ -21,8 +20,9 @@ from weekline.plans.common import (
     sql_strip,
 )
 from weekline.plans.questions import country_cases_view
+from weekline.sinks.workspace import scratch_root
 from weekline.sources.sheets import VACCINATION_KEY, clean_country_sheet, country_keys
-from weekline.sources.tables import read_table
+from weekline.sources.tables import read_table, small_shares
 
 FEED_REQUIRED = ("country", "indicator", "year_week")
 
@@ -42,20 +42,27 @@ def check_key_vaccines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_key(read_table(spark, tables_dir, "vaccine_sheet"), VACCINATION_KEY)
 
 
+def _duplicates(rows: DataFrame) -> DataFrame:
+    """Repeated rows with their count, found at once: tasks hold their different rows, so they read small shares."""
+    scratch_root(rows.sparkSession)  # registers the shared checkpoint folder
+    with small_shares(rows.sparkSession):
+        return quality.find_duplicates(rows).checkpoint()
+
+
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed-feed rows repeated across all thirteen columns, with their count."""
-    return quality.find_duplicates(read_table(spark, tables_dir, "case_feed"))
+    return _duplicates(read_table(spark, tables_dir, "case_feed"))
 
 
 def duplicate_view_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of countries joined to cases that repeat across every column, from the sheet as landed."""
     sheet = clean_country_sheet(read_table(spark, tables_dir, "country_sheet"), collapse=False)
-    return find_duplicates(country_cases_view(sheet, stored(spark, tables_dir)))
+    return _duplicates(country_cases_view(sheet, stored(spark, tables_dir)))
 
 
 def duplicate_vaccine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vaccination-sheet rows repeated across all ten columns, with their count."""
-    return quality.find_duplicates(read_table(spark, tables_dir, "vaccine_sheet"))
+    return _duplicates(read_table(spark, tables_dir, "vaccine_sheet"))
 
 
 def padded_names(spark: SparkSession, tables_dir: str) -> DataFrame:
