@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from weekline.operators.changes import merge_upsert
 from weekline.sinks.workspace import create_marker, delete_own_path, path_exists, read_note, write_note
+from weekline.sources.tables import small_shares
 
 #: Marks a staging copy whose rows are in the table.
 _APPLIED = "_APPLIED"
@@ -134,7 +135,8 @@ def upsert_partitioned(
         if removed is not None:
             affected = affected.join(removed.select(*keys), keys, "left_anti")
         merged = merge_upsert(affected, changes, keys)
-    replace_partitions(spark, merged, path, partition_col, touched, stage_dir)
+    with small_shares(spark):  # tasks sort their rows by partition
+        replace_partitions(spark, merged, path, partition_col, touched, stage_dir)
     changes.unpersist()
 
 
