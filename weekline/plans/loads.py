@@ -40,7 +40,7 @@ from weekline.sources.sheets import (
     unreadable_dates,
     unreadable_sheet_cells,
 )
-from weekline.sources.tables import read_table
+from weekline.sources.tables import read_table, small_shares
 
 WEEKLY_COLUMNS = FEED_FIELDS + ["updated_at"]
 PARTITION = "year"
@@ -92,7 +92,8 @@ def load_weekly(spark: SparkSession, archive: DataFrame, path: str, run_date: st
 def initial_load_weekly(spark: SparkSession, tables_dir: str, run_date: str = INITIAL_RUN_DATE) -> DataFrame:
     """Initial load of the weekly table from the whole landed feed archive."""
     path = new_run_dir(spark, "initial_load_weekly") + "/weekly"
-    return load_weekly(spark, read_table(spark, tables_dir, "case_feed"), path, run_date)
+    with small_shares(spark):  # tasks sort their snapshots by key
+        return load_weekly(spark, read_table(spark, tables_dir, "case_feed"), path, run_date)
 
 
 # ---- the countries and vaccinations tables -------------------------------------
