@@ -67,3 +67,21 @@ def test_index_finds_the_windows_of_earlier_texts():
         expected = {p for p, w in windows.items() if any(w == v and owners[q[0]] < owners[p[0]] for q, v in windows.items())}
         text, start = shared_windows(np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)]), owners, size)
         assert {*zip(text.tolist(), start.tolist())} == expected
+
+
+def test_only_repeated_text_is_indexed(monkeypatch):
+    chosen = np.random.default_rng(3)
+    letters = lambda n: bytes(chosen.integers(97, 123, n).astype(np.uint8))
+    anchor, passage = letters(16), letters(70)
+    pieces = [letters(30) + anchor + letters(30) for _ in range(200)]
+    pieces += [letters(9) + passage, passage[:60] + letters(9), passage[5:] + letters(9), passage, passage, b"ab" * 50]
+    text, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([*map(len, pieces)])
+    owners = chosen.permutation(len(pieces)) // 2
+    expected = {*zip(*(x.tolist() for x in shared_windows(text, sizes, owners, 50)))}
+    indexed = []
+    monkeypatch.setattr(repeats, "shared_windows", lambda *a: indexed.append(len(a[0])) or shared_windows(*a))
+    found = repeats._later_windows(text, sizes, owners, 50)
+    assert {*zip(*(x.tolist() for x in found))} == expected and expected
+    assert sum(indexed) < 600 < len(text)
+    none = repeats._later_windows(text[: 76 * 200], sizes[:200], owners[:200], 50)
+    assert [len(x) for x in none] == [0, 0]

@@ -7,9 +7,9 @@ equal anchors, so it is enough to compare stretches of text with the same anchor
 1. Texts are written to blocks in the shared work folder, and each block sends the anchors
    and hashes of its stretches, once each, to the tasks that judge them.
 2. A stretch that an earlier document has too goes as a whole. Stretches that have an anchor
-   but not their whole text in common, at the edges of passages, are compared closely: they
-   are put into a run-compressed Burrows-Wheeler index, which tells the windows they share
-   (:mod:`weekline.llm.run_index`).
+   but not their whole text in common, at the edges of passages, are compared closely: what
+   they repeat is put into a run-compressed Burrows-Wheeler index, which tells the windows they
+   share (:mod:`weekline.llm.run_index`).
 3. Each block gathers what goes and returns its documents.
 
 An anchor whose stretches differ in very many ways, like the edge of a line that countless
@@ -32,7 +32,7 @@ from weekline.llm.words import mix
 from weekline.sinks.workspace import new_run_dir
 
 #: Bytes of text in a round of hashing, in a judging task, and in a comparing task.
-ROUND, JUDGED, COMPARED = 1 << 20, 32 << 20, 8 << 20
+ROUND, JUDGED, COMPARED = 1 << 17, 32 << 20, 8 << 20
 #: Indexes that a comparing task builds one after another; small ones stay in the processor's cache.
 INDEXES = 16
 #: Bytes of the substrings that anchors are taken from.
@@ -190,6 +190,52 @@ def _pieces(text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarr
     return text[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
 
 
+def _repeated_runs(text: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and stop of each run of windows that the pieces, which end at ``ends``, hold more than once.
+
+    Windows are told apart by hashes, so a run may also hold a window that stands there once.
+    """
+    hashes, covered, half = np.ndarray(len(text), "<u8", text.tobytes() + bytes(8), strides=(1,)).astype(np.uint64), 8, np.uint64(32)
+    while 2 * covered < size:
+        hashes = (hashes[:-covered] ^ (hashes[:-covered] >> half)) * _STEP + hashes[covered:]
+        covered *= 2
+    whole = np.ones(len(text), bool)
+    for left in range(1, size):
+        whole[ends - left] = False
+    at = np.flatnonzero(whole)
+    hashes = mix(hashes[at]) * _STEP + hashes[at + size - covered]
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    twice = np.zeros(len(at), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    at = at[twice]
+    new = np.diff(at, prepend=-2) != 1
+    return at[new], at[np.append(new[1:], True)[: len(at)]] + size
+
+
+def _later_windows(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and place of each window that a piece with a smaller owner holds too.
+
+    Most pieces have no more than their anchor in common, so only runs of repeated windows
+    go into the index, and of equal runs only those with the smallest owner.
+    """
+    ends = np.cumsum(sizes)
+    starts, stops = _repeated_runs(text, ends, size)
+    piece = np.searchsorted(ends, starts, "right")
+    known: dict[bytes, int] = {}
+    which = np.array([known.setdefault(text[a:b].tobytes(), len(known)) for a, b in zip(starts, stops)], np.int64)
+    least = np.full(len(known), _NO_ID)
+    np.minimum.at(least, which, owners[piece])
+    later = owners[piece] > least[which]
+    n = (stops - starts - size + 1)[later]
+    copied = np.arange(n.sum()) + np.repeat(starts[later] - np.cumsum(n) + n, n)
+    own = np.flatnonzero(~later)
+    run, at = shared_windows(_pieces(text, starts[own], stops[own]), (stops - starts)[own], owners[piece[own]], size)
+    at = np.concatenate([copied, starts[own[run]] + at])
+    piece = np.searchsorted(ends, at, "right")
+    return piece, at - (ends - sizes)[piece]
+
+
 def _compare(table: pa.Table, size: int) -> pa.Table:
     """Passages of the sent pieces that a piece of an earlier document holds too."""
     starts, stops, owners = (_joined(table[c]) for c in ("starts", "stops", "owners"))
@@ -199,7 +245,7 @@ def _compare(table: pa.Table, size: int) -> pa.Table:
     for i in range(INDEXES):
         own = np.flatnonzero(index == i)
         sizes = (stops - starts)[own]
-        piece, at = shared_windows(_pieces(text, ends[own] - sizes, ends[own]), sizes, owners[own], size)
+        piece, at = _later_windows(_pieces(text, ends[own] - sizes, ends[own]), sizes, owners[own], size)
         found.append((own[piece], at))
     piece, at = map(np.concatenate, zip(*found))
     order = np.lexsort((starts[piece] + at, blocks[piece]))
@@ -211,7 +257,7 @@ def _compare(table: pa.Table, size: int) -> pa.Table:
     return pa.table([table["path"], *found], names=["path", "starts", "stops"])
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 16 << 20, one_task: int = 50_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 8 << 20, one_task: int = 50_000) -> DataFrame:
     """Texts of ``docs`` (doc_id, text) without the bytes that lie in ``size`` bytes or more
     which also stand in a document with a smaller id.
 
@@ -301,7 +347,8 @@ def remove_repeats(docs: DataFrame, size: int = 50, block_bytes: int = 16 << 20,
         edge = np.zeros(len(block.text) + 1, np.int32)
         np.add.at(edge, _joined(table["starts"]), 1)
         np.add.at(edge, _joined(table["stops"]), -1)
-        gone = np.cumsum(edge[:-1]) > 0
+        gone = np.cumsum(edge, out=edge)[:-1] > 0
+        del edge
         text, begins = np.frombuffer(block.text, np.uint8), np.concatenate([[0], block.ends[:-1]])
         opens = gone & ~np.concatenate([[False], gone[:-1]])
         filled = begins < block.ends
