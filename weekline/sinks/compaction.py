@@ -6,6 +6,8 @@ thousands of small files per partition, which costs more to open than to read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,10 @@ def compact_partitions(
     wanted = {r[partition_col]: max(1, -(-r["bytes"] // target_bytes)) for r in before}
     packed = [r[partition_col] for r in before if wanted[r[partition_col]] < r["files"]]
     if packed:
-        table = partitions_of(spark.read.parquet(path), partition_col, packed)
-        # Each file to be is a task of its own: the first task of its partition plus a share of the rows.
-        first, n_files = F.lit(0), F.lit(1)
-        total = 0
-        for value in packed:
-            here = F.col(partition_col).eqNullSafe(F.lit(value))
-            first, n_files = F.when(here, total).otherwise(first), F.when(here, wanted[value]).otherwise(n_files)
-            total += wanted[value]
-        share = F.pmod(F.xxhash64(*[c for c in table.columns if c != partition_col]), n_files)
-        rows = table.repartitionById(total, (first + share).cast("int"))
+        stored = spark.read.parquet(path)
+        table = partitions_of(stored, partition_col, packed)
+        # A task reads whole files of one partition and writes one file, so no row is dealt out anew.
+        rows = reduce(DataFrame.unionByName, [partitions_of(stored, partition_col, [v]).coalesce(wanted[v]) for v in packed])
 
         def check(staged: DataFrame) -> None:
             if _contents(staged.select(*table.columns), partition_col) != _contents(table, partition_col):
