@@ -12,10 +12,24 @@ from __future__ import annotations
 import os
 import struct
 from functools import lru_cache
+from string import ascii_lowercase
 
 from weekline.llm.words import LOWER_ASCII, split_words
 
-_PROBE = "The end,\n\tof ALL 1984 it's (so) naïve."
+_PROBE = "The end,\n\tof ALL 1984 it's (so) naïve. Été*** ça%%% d'où?!"
+_SYMBOLS = "!\"#$%&'()*+,-./:;<=>?@[\\]^`{|}~"
+#: Letters that stay letters, one each, whatever a tokenizer does to accents and case.
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_LETTERS = ascii_lowercase + _ACCENTED
+
+
+def _spelling(tokenizer, letter: str) -> str:
+    """How the model of a tokenizer sees a letter."""
+    if tokenizer.normalizer:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    if tokenizer.pre_tokenizer:
+        letter = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+    return letter
 
 
 class _WordIds(dict):
@@ -24,14 +38,20 @@ class _WordIds(dict):
     def __init__(self, tokenizer, max_words: int):
         super().__init__()
         self._tokenizer, self._max_words = tokenizer, max_words
+        self._model = tokenizer.model
+        self._spellings = {ord(c): _spelling(tokenizer, c) for c in _ACCENTED}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".," and word[-2:-1].islower():
-            ids = self[word[:-1]] + self[word[-1:]]  # after a letter, a comma or full stop starts a token
+        text = word.decode()
+        bare = text.rstrip(_SYMBOLS)
+        if len(bare) < len(text) and bare and bare[-1] in _LETTERS:
+            ids = self[bare.encode()] + self[text[len(bare) :].encode()]  # after a letter, symbols start a token
         elif word.isalpha():  # ASCII letters are a token run as they stand
-            ids = _as_bytes([t.id for t in self._tokenizer.model.tokenize(word.decode())])
+            ids = _as_bytes([t.id for t in self._model.tokenize(text)])
+        elif not text.strip(_LETTERS):
+            ids = _as_bytes([t.id for t in self._model.tokenize(text.translate(self._spellings))])
         else:
-            ids = _as_bytes(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            ids = _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= self._max_words:
             self.clear()
         self[word] = ids
