@@ -25,6 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -201,8 +202,9 @@ def fit_toxicity(
         return rows.where(chosen).select("text", F.lit(toxic_).alias("toxic"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _WordFeatures()  # goes with the task, which leaves the memory to later ones
         for rows in batches:
-            found = [text_features(t) for t in rows["text"]]
+            found = [text_features(t, known) for t in rows["text"]]
             yield pd.DataFrame({"toxic": rows["toxic"], "found": [f for f, _ in found], "value": [v for _, v in found]})
 
     toxic = texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
@@ -240,9 +242,9 @@ def _per_text(docs: DataFrame, figure: Callable[[ToxicityModel, str | None], flo
     """A figure that the model gives for column ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 1 MB whatever the corpus
 
-    @F.pandas_udf("double")
-    def figures(texts: pd.Series) -> pd.Series:
-        return pd.Series([figure(shared.value, text) for text in texts], dtype=float)
+    @F.arrow_udf("double")
+    def figures(texts: pa.Array) -> pa.Array:  # one text at a time, without a copy of the batch
+        return pa.array([figure(shared.value, text.as_py()) for text in texts], pa.float64())
 
     return figures("text")
 
