@@ -217,6 +217,19 @@ def test_rare_toxic_texts_are_found_outside_the_sample(spark):
     assert {r["doc_id"] for r in scored.where("toxicity >= 0.5").collect()} == toxic
 
 
+def test_each_text_is_scored_once_though_a_filter_reads_the_score(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    scored = spark.sparkContext.accumulator(0)
+
+    def figure(model, text):
+        scored.add(1)
+        return float(text.split()[1])
+
+    steps = docs.select(toxicity._per_text(docs, figure, None).alias("margin")).groupBy(F.floor("margin").alias("step"))
+    assert len(steps.agg(F.max("margin")).where("step > 0").collect()) == 39
+    assert scored.value == 40
+
+
 def test_toxicity_threshold_keeps_equal_scores_together():
     assert 1.0 < toxicity.threshold([(5.0, 5.1, 3), (0.9, 1.0, 4000)], 4) < 5.0
     assert toxicity.threshold([(0.9, 1.0, 4000)], 4) > 1.0

@@ -50,6 +50,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, en
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids"]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+        pa.default_memory_pool().release_unused()  # an idle worker would keep it from later steps
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 

@@ -206,6 +206,7 @@ def fit_toxicity(
         for rows in batches:
             found = [text_features(t, known) for t in rows["text"]]
             yield pd.DataFrame({"toxic": rows["toxic"], "found": [f for f, _ in found], "value": [v for _, v in found]})
+        pa.default_memory_pool().release_unused()
 
     toxic = texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
     n_docs = texts.count()
@@ -246,7 +247,8 @@ def _per_text(docs: DataFrame, figure: Callable[[ToxicityModel, str | None], flo
     def figures(texts: pa.Array) -> pa.Array:  # one text at a time, without a copy of the batch
         return pa.array([figure(shared.value, text.as_py()) for text in texts], pa.float64())
 
-    return figures("text")
+    # Otherwise a filter on the figure, moved below an aggregate, would have it worked out twice.
+    return figures.asNondeterministic()("text")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
